@@ -24,8 +24,7 @@ def parse_and_quarantine(records: DataFrame, quarantine_path: str) -> tuple[Data
     valid and rejected counts, both computed in one pass over the records.
     """
     classified = R.classify_records(records)
-    classified.where(~F.col("_valid")).select("record_id", "data", F.col("_reason").alias("reason")) \
-        .write.mode("overwrite").parquet(quarantine_path)
+    R.reject_malformed_records(records).write.mode("overwrite").parquet(quarantine_path)
     report = classified.agg(F.count_if(F.col("_valid")).alias("valid"),
                             F.count_if(~F.col("_valid")).alias("rejected"))
     return R.parse_delivery_records(records), report

@@ -22,16 +22,16 @@ from turbolife.schema import LINE_VALUES, value_type
 RECORD_TOKENS = 1 + len(LINE_VALUES)
 LINE_TOKENS = len(LINE_VALUES)
 
-_INT = r"-?[0-9]+"
+# An ASCII integer of at most 18 digits always fits in 64 bits.
+_INT = r"-?[0-9]{1,18}"
 _DEC = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 # One anchored pattern for the 26 values of a reading, in line order:
 # unit and cycle integers, 3 settings and sensors 1-16 decimals, sensors 17-18
-# integers, sensors 19-21 decimals.
+# integers, sensors 19-21 decimals.  A match implies the exact token count.
 VALUES_PATTERN = " ".join(_INT if value_type(n).typeName() == "long" else _DEC for n in LINE_VALUES)
 LINE_PATTERN = "^" + VALUES_PATTERN + "$"
 RECORD_PATTERN = "^[^ ]+ " + VALUES_PATTERN + "$"
 _DDL = ", ".join(f"{n} {value_type(n).simpleString()}" for n in LINE_VALUES)
-_INTEGRAL = [n for n in LINE_VALUES if value_type(n).typeName() == "long"]
 
 
 def tokens_of(text: Column) -> Column:
@@ -40,10 +40,7 @@ def tokens_of(text: Column) -> Column:
 
 
 def _reason(text: Column, tokens: int, pattern: str) -> Column:
-    """'blank', 'field_count', 'not_numeric', or null for a valid line.
-
-    Integer fields must also fit in 64 bits, checked after parsing.
-    """
+    """'blank', 'field_count', 'not_numeric', or null for a valid line."""
     body = strip_trailing(text)
     return (F.when(text.rlike(r"^\s*$"), F.lit("blank"))
             .when(F.size(F.split(body, " ", -1)) != tokens, F.lit("field_count"))
@@ -51,45 +48,38 @@ def _reason(text: Column, tokens: int, pattern: str) -> Column:
 
 
 def _values(values_text: Column) -> Column:
-    """The 26 typed values of a line known to match the pattern, as a struct."""
-    return F.from_csv(values_text, _DDL, {"sep": " ", "mode": "PERMISSIVE"})
-
+    """The 26 typed values of a line known to match the pattern, as a struct.
 
-def _fits(parsed: str) -> Column:
-    ok = F.lit(True)
-    for n in _INTEGRAL:
-        ok = ok & F.col(f"{parsed}.{n}").isNotNull()
-    return ok
+    One CSV parse per line on the JVM; the pattern guarantees every field
+    parses, so no value is silently nulled.
+    """
+    return F.from_csv(values_text, _DDL, {"sep": " ", "mode": "PERMISSIVE"})
 
 
 def classify_records(records: DataFrame, text_col: str = "data") -> DataFrame:
-    """Adds ``_parsed`` (file name and values), ``_reason`` and ``_valid``.
+    """Adds ``_reason`` and ``_valid`` to ingest-stream records.
 
     ``_reason`` is 'blank' for white space only, else 'field_count' when the
     token count is not 27, else 'not_numeric' when a token is not of its
     type; null for valid records.
     """
-    text = F.col(text_col)
-    body = strip_trailing(text)
-    reason = _reason(text, RECORD_TOKENS, RECORD_PATTERN)
-    staged = records.withColumn("_reason", reason).withColumn(
-        "_parsed", F.when(F.col("_reason").isNull(), F.struct(
-            F.substring_index(body, " ", 1).alias("filename"),
-            _values(F.regexp_replace(body, "^[^ ]+ ", "")).alias("v"))))
-    fits = _fits("_parsed.v")
-    staged = staged.withColumn("_reason", F.when(F.col("_reason").isNull() & ~fits, F.lit("not_numeric"))
-                               .otherwise(F.col("_reason")))
-    return staged.withColumn("_valid", F.col("_reason").isNull())
+    reason = _reason(F.col(text_col), RECORD_TOKENS, RECORD_PATTERN)
+    return records.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
 
 
 def parse_delivery_records(records: DataFrame) -> DataFrame:
     """Valid ingest-stream records as typed readings, repeats included.
 
     Output: record_id, arrival_ts, filename (first token, case kept), unit,
-    cycle, settings and sensors.
+    cycle, settings and sensors.  Validity is one anchored pattern match;
+    only matching records are parsed.
     """
-    return (classify_records(records).where(F.col("_valid"))
-            .select("record_id", "arrival_ts", "_parsed.filename", "_parsed.v.*"))
+    body = strip_trailing(F.col("data"))
+    valid = records.where(body.rlike(RECORD_PATTERN))
+    parsed = valid.select("record_id", "arrival_ts",
+                          F.substring_index(body, " ", 1).alias("filename"),
+                          _values(F.regexp_replace(body, "^[^ ]+ ", "")).alias("_v"))
+    return parsed.select("record_id", "arrival_ts", "filename", "_v.*")
 
 
 def reject_malformed_records(records: DataFrame) -> DataFrame:
@@ -99,13 +89,9 @@ def reject_malformed_records(records: DataFrame) -> DataFrame:
 
 
 def classify_test_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``_parsed`` (values), ``_reason`` and ``_valid`` to raw test-file lines."""
-    text = F.col("line")
-    staged = lines.withColumn("_reason", _reason(text, LINE_TOKENS, LINE_PATTERN))
-    staged = staged.withColumn("_parsed", F.when(F.col("_reason").isNull(), _values(strip_trailing(text))))
-    staged = staged.withColumn("_reason", F.when(F.col("_reason").isNull() & ~_fits("_parsed"),
-                                                 F.lit("not_numeric")).otherwise(F.col("_reason")))
-    return staged.withColumn("_valid", F.col("_reason").isNull())
+    """Adds ``_reason`` and ``_valid`` to raw test-file lines."""
+    reason = _reason(F.col("line"), LINE_TOKENS, LINE_PATTERN)
+    return lines.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
 
 
 def parse_test_lines(lines: DataFrame) -> DataFrame:
@@ -114,7 +100,9 @@ def parse_test_lines(lines: DataFrame) -> DataFrame:
     Output: file_name, line_no, unit, cycle, settings, sensors; repeated lines
     stay repeated.  Invalid lines are available from :func:`test_line_rejects`.
     """
-    return classify_test_lines(lines).where(F.col("_valid")).select("file_name", "line_no", "_parsed.*")
+    body = strip_trailing(F.col("line"))
+    valid = lines.where(body.rlike(LINE_PATTERN))
+    return valid.select("file_name", "line_no", _values(body).alias("_v")).select("file_name", "line_no", "_v.*")
 
 
 def test_line_rejects(lines: DataFrame) -> DataFrame:
