@@ -102,6 +102,12 @@ def boosted_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     return fit_saved(spark, ("boosted", tables_dir), boosted_pipeline(), train)
 
 
+def boosted_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Storage folder of the fitted boosted model (fitting it if needed)."""
+    boosted_model(spark, tables_dir)
+    return _FITTED[("boosted", tables_dir)]
+
+
 def _validation_out(df: DataFrame) -> DataFrame:
     return df.select(*READING_KEY, LABEL, "prediction")
 
