@@ -113,15 +113,14 @@ def linear_fit(df: DataFrame, xs: list[str], y: str) -> DataFrame:
     long = to_long(df.select(*xs, F.col(y).cast("double").alias("_y")), xs, ["_y"], "setting", "x")
     long = long.where(F.col("x").isNotNull() & F.col("_y").isNotNull())
     agg = long.groupBy("setting").agg(
-        F.count("*").alias("n"), F.var_pop("x").alias("_vx"),
-        F.regr_slope("_y", "x").alias("slope"), F.regr_intercept("_y", "x").alias("intercept"),
-        F.corr("_y", "x").alias("corr"), F.var_pop("_y").alias("_vy"))
+        F.count("*").alias("n"), F.var_pop("x").alias("_vx"), F.var_pop("_y").alias("_vy"),
+        F.covar_pop("x", "_y").alias("_cxy"), F.avg("x").alias("_mx"), F.avg("_y").alias("_my"))
     flat = F.col("_vx") == 0
-    return agg.select(
-        "setting", "n",
-        F.when(~flat, F.col("slope")).alias("slope"),
-        F.when(~flat, F.col("intercept")).alias("intercept"),
-        F.when(~flat & (F.col("_vy") != 0), F.col("corr")).alias("corr"))
+    slope = F.when(~flat, F.try_divide(F.col("_cxy"), F.col("_vx")))
+    corr = F.when(~flat & (F.col("_vy") != 0),
+                  F.try_divide(F.col("_cxy"), F.sqrt(F.col("_vx") * F.col("_vy"))))
+    return agg.select("setting", "n", slope.alias("slope"),
+                      (F.col("_my") - slope * F.col("_mx")).alias("intercept"), corr.alias("corr"))
 
 
 def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:

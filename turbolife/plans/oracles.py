@@ -64,9 +64,9 @@ WITH t AS (
 ), v AS (
   SELECT * FROM t WHERE len(tok) = 26
    AND regexp_full_match(tok[1], '-?[0-9]+') AND regexp_full_match(tok[2], '-?[0-9]+')
-   AND list_bool_and(list_transform(tok[3:21], x -> regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')))
+   AND list_bool_and(list_transform(tok[3:21], lambda x: regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')))
    AND regexp_full_match(tok[22], '-?[0-9]+') AND regexp_full_match(tok[23], '-?[0-9]+')
-   AND list_bool_and(list_transform(tok[24:26], x -> regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')))
+   AND list_bool_and(list_transform(tok[24:26], lambda x: regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?')))
 ), r AS (
   SELECT file_name AS filename, CAST(tok[1] AS BIGINT) AS unit_number, CAST(tok[2] AS BIGINT) AS cycle,
          min(line_no) AS line_no
