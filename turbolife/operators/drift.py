@@ -4,9 +4,8 @@ The distance of a feature between groups a and b is the largest gap between
 their empirical CDFs, F(x) = share of non-null values <= x.
 
 ``ks_exact`` compares the CDFs at every distinct value: values are counted
-per (feature, group, value), cumulated with a running window sum, and the
-two groups of a pair are merged in value order.  Each window holds the
-distinct values of one feature and group, not the rows.
+per (feature, value) and group, and cumulated with a running window sum per
+feature.  Each window holds the distinct values of one feature, not the rows.
 
 ``ks_approx`` summarises each (feature, group) with a fixed-size quantile
 sketch and compares the sketched CDFs, so its memory does not depend on the
@@ -26,41 +25,34 @@ APPROX_POINTS = 400
 APPROX_ACCURACY = 10_000
 
 
-def _pairs(groups: DataFrame, by: str) -> DataFrame:
-    """Unordered pairs of groups per feature: one row per (feature, a < b)."""
-    a = groups.select("feature", F.col(by).alias("group_a"), F.col("n").alias("n_a"))
-    b = groups.select("feature", F.col(by).alias("group_b"), F.col("n").alias("n_b"))
-    return a.join(b, "feature").where(F.col("group_a") < F.col("group_b"))
-
-
 def ks_exact(df: DataFrame, features: list[str], by: str = "filename") -> DataFrame:
-    """Per (feature, a, b) with a < b: n_a, n_b and the exact KS distance."""
+    """Per (feature, a, b) with a < b: n_a, n_b and the exact KS distance.
+
+    Values are counted per (feature, value) with one count column per group
+    (a pivot; the groups are the few source files), cumulated by one running
+    window per feature, and every pair's largest CDF gap is taken in a single
+    aggregation.  The window holds a feature's distinct values, not its rows.
+    """
     long = to_long(df, features, [by], "feature", "value").where(F.col("value").isNotNull())
-    counts = long.groupBy("feature", by, "value").agg(F.count("*").alias("c"))
-    per_group = Window.partitionBy("feature", by)
-    cdf = (counts.withColumn("n", F.sum("c").over(per_group))
-           .withColumn("cum", F.sum("c").over(per_group.orderBy("value")
-                                              .rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("F", F.col("cum") / F.col("n")))
-    groups = counts.groupBy("feature", by).agg(F.sum("c").alias("n"))
-    pairs = _pairs(groups, by)
-    cdf = cdf.select("feature", F.col(by).alias("_g"), "value", "F")
-    side_a = cdf.withColumnRenamed("_g", "group_a").join(pairs, ["feature", "group_a"]) \
-        .select("feature", "group_a", "group_b", "value", F.col("F").alias("F_a"),
-                F.lit(None).cast("double").alias("F_b"))
-    side_b = cdf.withColumnRenamed("_g", "group_b").join(pairs, ["feature", "group_b"]) \
-        .select("feature", "group_a", "group_b", "value", F.lit(None).cast("double").alias("F_a"),
-                F.col("F").alias("F_b"))
-    merged = side_a.unionByName(side_b)
-    upto = Window.partitionBy("feature", "group_a", "group_b").orderBy("value") \
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = merged.select("feature", "group_a", "group_b",
-                         F.abs(F.coalesce(F.last("F_a", True).over(upto), F.lit(0.0))
-                               - F.coalesce(F.last("F_b", True).over(upto), F.lit(0.0))).alias("gap"))
-    dist = gaps.groupBy("feature", "group_a", "group_b").agg(F.max("gap").alias("distance"))
-    return (pairs.join(dist, ["feature", "group_a", "group_b"])
-            .select("feature", F.col("group_a").alias("file_a"), F.col("group_b").alias("file_b"),
-                    "n_a", "n_b", "distance"))
+    counts = long.groupBy("feature", "value").pivot(by).agg(F.count("value"))
+    groups = sorted(c for c in counts.columns if c not in ("feature", "value"))
+    per_feature = Window.partitionBy("feature")
+    running = per_feature.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cdf = counts.select("feature", *[
+        (F.sum(F.coalesce(F.col(f"`{g}`"), F.lit(0))).over(running)
+         / F.sum(F.coalesce(F.col(f"`{g}`"), F.lit(0))).over(per_feature)).alias(f"F{i}")
+        for i, g in enumerate(groups)], *[
+        F.sum(F.coalesce(F.col(f"`{g}`"), F.lit(0))).over(per_feature).alias(f"n{i}")
+        for i, g in enumerate(groups)])
+    pairs = [(i, j) for i in range(len(groups)) for j in range(i + 1, len(groups))]
+    agg = cdf.groupBy("feature").agg(
+        *[F.max(F.abs(F.col(f"F{i}") - F.col(f"F{j}"))).alias(f"d{i}_{j}") for i, j in pairs],
+        *[F.max(f"n{i}").alias(f"n{i}") for i in range(len(groups))])
+    rows = F.array(*[F.struct(F.lit(groups[i]).alias("file_a"), F.lit(groups[j]).alias("file_b"),
+                              F.col(f"n{i}").alias("n_a"), F.col(f"n{j}").alias("n_b"),
+                              F.col(f"d{i}_{j}").alias("distance")) for i, j in pairs])
+    out = agg.select("feature", F.inline(rows)).where((F.col("n_a") > 0) & (F.col("n_b") > 0))
+    return out.select("feature", "file_a", "file_b", "n_a", "n_b", "distance")
 
 
 def ks_approx(df: DataFrame, features: list[str], by: str = "filename",
