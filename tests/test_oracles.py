@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with independent SQL run by DuckDB over the same tables."""
 
 import math
 

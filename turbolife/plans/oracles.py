@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Independent SQL (DuckDB dialect) stating what some jobs return.
 
 Each statement reads the input tables as views named after them and is used
 by the test suite to check the Spark job with an independent engine.
