@@ -49,3 +49,14 @@ def test_censored_labels_end_at_truth(spark, sf001):
     last = lab.groupBy("filename", "unit_number").agg({"cycle": "max", "RUL": "min"}).collect()
     truth = {(r.filename, r.unit_number): r.remaining_cycles for r in life.collect()}
     assert {(r.filename, r.unit_number): r["min(RUL)"] for r in last} == truth
+
+
+def test_describe_by_group_matches_sql(spark, sf001):
+    from turbolife.plans import profiling
+    sql = f"""WITH c AS ({oracles.CURATED_SQL}), l AS (
+                SELECT filename, 'cycle' AS col, CAST(cycle AS DOUBLE) AS v FROM c
+                UNION ALL SELECT filename, 'failure_cycle', CAST(failure_cycle AS DOUBLE) FROM c)
+              SELECT filename, col, count(v), avg(v), stddev_samp(v), min(v), quantile_cont(v, 0.25),
+                     quantile_cont(v, 0.5), quantile_cont(v, 0.75), max(v) FROM l GROUP BY 1, 2"""
+    got = profiling.describe_by_group(spark, sf001).collect()
+    rows_equal(got, duck(sf001).execute(sql).fetchall(), 2)
