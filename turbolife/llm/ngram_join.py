@@ -117,8 +117,11 @@ def _count_shared(docs: DataFrame, buckets: int) -> DataFrame:
 
     dealt = docs.mapInArrow(deal, "bucket int, docs binary, sizes binary, owners binary, counts binary, "
                                   "tokens binary, common binary")
-    return (dealt.groupBy("bucket").applyInArrow(_count_alone, "doc_id bigint, n_shingles bigint, alone bigint")
-            .groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.sum("alone").alias("alone")))
+    return (dealt.groupBy("bucket").applyInArrow(_count_alone(buckets), _COUNTS).groupBy("share")
+            .applyInArrow(_add_up, "doc_id bigint, n_shingles bigint, alone bigint"))
+
+
+_COUNTS = "share int, docs binary, sizes binary, alone binary"
 
 
 def _dealt(names: np.ndarray, sets: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -151,20 +154,44 @@ def _dealt(names: np.ndarray, sets: list[np.ndarray], buckets: int) -> Iterator[
                                      ["bucket", "docs", "sizes", "owners", "counts", "tokens", "common"])
 
 
-def _count_alone(table: pa.Table) -> pa.Table:
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    tokens, common = read("tokens", np.uint32), read("common", np.uint32)
-    owners = np.repeat(read("owners", np.int64), read("counts", np.uint32))
-    order = np.argsort(tokens, kind="stable")
-    tokens = tokens[order]
-    new = np.concatenate([[True], tokens[1:] != tokens[:-1]]) if len(tokens) else np.zeros(0, bool)
-    alone = new & np.concatenate([new[1:], [True]]) if len(tokens) else new
-    alone[alone] = ~np.isin(tokens[alone], common)
-    who, counts = np.unique(owners[order][alone], return_counts=True)
-    docs, sizes = read("docs", np.int64), read("sizes", np.int64)
-    return pa.table({"doc_id": np.concatenate([docs, who]),
-                     "n_shingles": np.concatenate([sizes, np.zeros(len(who), np.int64)]),
-                     "alone": np.concatenate([np.zeros(len(docs), np.int64), counts])})
+def _read(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """All numbers of a column that holds arrays as bytes."""
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def _count_alone(shares: int):
+    """Counts the n-grams of a bucket that one document has alone, a row for each share of the documents."""
+
+    def count(table: pa.Table) -> pa.Table:
+        tokens, common = _read(table, "tokens", np.uint32), _read(table, "common", np.uint32)
+        owners = np.repeat(_read(table, "owners", np.int64), _read(table, "counts", np.uint32))
+        order = np.argsort(tokens, kind="stable")
+        tokens = tokens[order]
+        new = np.concatenate([[True], tokens[1:] != tokens[:-1]]) if len(tokens) else np.zeros(0, bool)
+        alone = new & np.concatenate([new[1:], [True]]) if len(tokens) else new
+        alone[alone] = ~np.isin(tokens[alone], common)
+        who, counts = np.unique(owners[order][alone], return_counts=True)
+        home, sizes = _read(table, "docs", np.int64), _read(table, "sizes", np.int64)
+        docs = np.concatenate([home, who])
+        sizes = np.concatenate([sizes, np.zeros(len(who), np.int64)]).astype(np.uint32)
+        counts = np.concatenate([np.zeros(len(home), np.int64), counts]).astype(np.uint32)
+        order = np.argsort(docs % shares, kind="stable")
+        cuts = np.searchsorted(docs[order] % shares, np.arange(shares + 1))
+        rows = [(k, *(x[order[lo:hi]].tobytes() for x in (docs, sizes, counts)))
+                for k, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if hi > lo]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, [pa.int32()] + 3 * [pa.binary()])],
+                        ["share", "docs", "sizes", "alone"])
+
+    return count
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """One row for each document of a share."""
+    docs, where = np.unique(_read(table, "docs", np.int64), return_inverse=True)
+    sizes = np.zeros(len(docs), np.int64)
+    np.maximum.at(sizes, where, _read(table, "sizes", np.uint32).astype(np.int64))
+    alone = np.bincount(where, _read(table, "alone", np.uint32), len(docs)).astype(np.int64)
+    return pa.table({"doc_id": docs, "n_shingles": sizes, "alone": alone})
 
 
 def _likely_in(ids: DataFrame, name: Column, count: int) -> tuple[DataFrame, Column, Column]:
