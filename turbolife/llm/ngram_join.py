@@ -38,6 +38,8 @@ WORDS = 5
 # Occurrences that meet in one task, and documents in one prefix tree.
 BUCKET_TOKENS, TREE_SETS = 4_000_000, 400
 _FLUSH_TOKENS = 1_000_000
+# Groups that share a rare n-gram from which their pairs are named once only.
+CROWDED = 12
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IN_WORD = np.array([b not in (9, 10, 11, 12, 13, 32) for b in range(256)])
@@ -376,6 +378,13 @@ def _chunked(sets: DataFrame, key: Column, bins: int, seed: int) -> DataFrame:
 _SET = "doc_id", "n", "tokens", "order", "key", "chunk", "bin"
 
 
+def _pairs(rare: DataFrame, wanted: Column) -> DataFrame:
+    """(component, other) of the groups that share an n-gram."""
+    other = rare.select("token", *[F.col(c).alias(f"other_{c}") for c in rare.columns[1:]])
+    return (rare.join(other, "token").where((F.col("component") < F.col("other_component")) & wanted)
+            .select("component", F.col("other_component").alias("other")))
+
+
 def _remaining_links(sets: DataFrame, groups: DataFrame, bins: int) -> DataFrame:
     """Links between groups that share one of the rarest n-grams of their sets."""
     member = sets.select("doc_id", "n", "tokens", "order").join(
@@ -386,10 +395,16 @@ def _remaining_links(sets: DataFrame, groups: DataFrame, bins: int) -> DataFrame
     prefix = F.floor(F.col("n") / 5) + 1 - (F.col("n") - F.size("tokens"))
     rare = (member.select("component", F.explode(F.slice(F.reverse("tokens"), 1, prefix.cast("int"))).alias("token"))
             .distinct())
-    several = rare.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    rare = rare.join(several, "token")
-    pairs = (rare.join(rare.select("token", F.col("component").alias("other")), "token")
-             .where("component < other").select("component", "other").distinct())
+    several = rare.groupBy("token").agg(F.count("*").alias("_n")).where("_n > 1")
+    rare = _written(rare.join(several, "token"), "rare-ngrams")
+    # Where many groups share n-grams, each keeps up to 64 of them in mind, and a pair
+    # is named only at the smallest that both know.
+    known = (rare.where(F.col("_n") >= CROWDED).groupBy("component", F.pmod("token", F.lit(64)).alias("_slot"))
+             .agg(F.min("token").alias("token")).groupBy("component").agg(F.collect_list("token").alias("known")))
+    crowded = rare.where(F.col("_n") >= CROWDED).join(known, "component").select("token", "component", "known")
+    first = F.coalesce(F.array_min(F.array_intersect("known", "other_known")) >= F.col("token"), F.lit(True))
+    pairs = _pairs(rare.where(F.col("_n") < CROWDED).select("token", "component"), F.lit(True)).unionByName(
+        _pairs(crowded, first)).distinct()
     sizes = member.groupBy("component").agg(F.count("*").alias("size"))
     pairs = (pairs.join(sizes, "component")
              .join(sizes.select(F.col("component").alias("other"), F.col("size").alias("other_size")), "other"))
