@@ -49,6 +49,16 @@ def test_dedupe_stream_equals_batch_and_restarts_cleanly(spark):
     assert got == want and len(got) == 60
 
 
+def test_a_copy_that_arrives_days_late_still_counts(spark):
+    t0 = dt.datetime(2026, 3, 20)
+    line = f"train_FD001.txt 1 %d {VALUES}"
+    rows = [(1, t0, line % 1), (2, t0 + dt.timedelta(days=11), line % 2), (3, t0, line % 3), (4, t0 - dt.timedelta(days=12), line % 1)]
+    src = stage(spark, spark.createDataFrame(rows, "record_id bigint, arrival_ts timestamp, data string"), 4)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    dedupe.dedupe_stream(spark, src, root + "/out", root + "/ck", max_files=1)
+    assert {r.cycle: r.record_id for r in dedupe.read_deduped(spark, root + "/out").collect()} == {1: 4, 2: 2, 3: 3}
+
+
 def test_incremental_curate_equals_single_batch(spark):
     recs = records(spark)
     src = stage(spark, recs, 4)

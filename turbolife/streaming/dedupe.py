@@ -1,72 +1,31 @@
-"""Removing publisher resends from the reading stream, with bounded state.
+"""Removing publisher resends from the reading stream.
 
-Per reading key (filename, unit_number, cycle) the state remembers the best
-copy seen so far: earliest arrival_ts, ties to the smallest record_id.  A
-copy is emitted whenever it becomes the best, and the key's state expires
-once the watermark passes its best arrival plus the retention, so state is
-bounded by the keys seen within the retention.  A copy of an expired key is
-simply emitted again; the reader below keeps the best emitted copy.
-
-Emitted rows go to folders keyed by batch id (a replayed batch overwrites
-them).  Reading the result takes, per key, the best of its emitted rows,
-which equals the batch answer whatever the micro-batch boundaries.
+Every micro-batch is reduced to the earliest copy of each of its readings and
+written to a folder of its own, which a replayed batch overwrites.  Reading the
+result takes the earliest of the copies that the batches kept.  The stream
+therefore needs no state, and a copy counts however late it arrives: the result
+equals the batch answer whatever the micro-batch boundaries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from turbolife.schema import LINE_VALUES, READING_KEY, value_type
 from turbolife.sources.records import parse_delivery_records
 from turbolife.streaming.common import DELIVERY_SCHEMA, read_stream, run, write_batch
 
-RETENTION = "3 days"
-_RETENTION_MS = 3 * 24 * 3600 * 1000
-
 READING_COLUMNS = ["record_id", "arrival_ts", "filename"] + LINE_VALUES
 OUTPUT_DDL = "record_id bigint, arrival_ts timestamp, filename string, " + ", ".join(
     f"{n} {value_type(n).simpleString()}" for n in LINE_VALUES)
-STATE_DDL = "arrival_us bigint, record_id bigint"
-
-
-def _keep_best(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    us = pdf["arrival_ts"].astype("int64") // 1000
-    pdf = pdf.assign(_us=us).sort_values(["_us", "record_id"], kind="stable")
-    cand = pdf.iloc[0]
-    cand_key = (int(cand["_us"]), int(cand["record_id"]))
-    best = state.get if state.exists else None
-    if best is None or cand_key < (int(best[0]), int(best[1])):
-        state.update(cand_key)
-        yield pdf.iloc[[0]][READING_COLUMNS]
-        best = cand_key
-    # Keep the key for the retention past its best arrival, and never less
-    # than the retention past the current watermark.
-    state.setTimeoutTimestamp(max(int(best[0]) // 1000, state.getCurrentWatermarkMs()) + _RETENTION_MS)
-
-
-def best_copies(valid: DataFrame) -> DataFrame:
-    """Streaming operator: emits a reading's copy each time it becomes the best."""
-    return (valid.withWatermark("arrival_ts", RETENTION)
-            .groupBy(*READING_KEY)
-            .applyInPandasWithState(_keep_best, OUTPUT_DDL, STATE_DDL, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
 
 
 def dedupe_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                   available_now: bool = True, max_files: int | None = None) -> None:
     valid = parse_delivery_records(read_stream(spark, source_dir, DELIVERY_SCHEMA, max_files))
-    stream = best_copies(valid)
-    run(stream.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch(df, out_dir, bid))
+    run(valid.writeStream.outputMode("append")
+        .foreachBatch(lambda df, bid: write_batch(earliest_copies(df), out_dir, bid))
         .option("checkpointLocation", checkpoint_dir), available_now)
 
 
