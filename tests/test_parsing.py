@@ -70,3 +70,12 @@ def test_infer_layout_types(spark):
     assert got["col3"] == (3, "string")
     assert got["col4"] == (4, "bigint")
     assert got["partition_2"] == (1002, "string")
+
+
+def test_integers_are_valid_when_they_fit_in_64_bits(spark):
+    tail = GOOD_VALUES.split(" ", 1)[1]
+    units = ["9223372036854775807", "-9223372036854775808", "000000000000000000000000001", "9223372036854775808"]
+    rows = [(k, None, f"train_FD001.txt {u} {tail}") for k, u in enumerate(units)]
+    recs = spark.createDataFrame(rows, "record_id bigint, arrival_ts timestamp, data string")
+    assert {r.record_id: r.unit_number for r in R.parse_delivery_records(recs).collect()} == {0: 2**63 - 1, 1: -2**63, 2: 1}
+    assert [(r.record_id, r.reason) for r in R.reject_malformed_records(recs).collect()] == [(3, "not_numeric")]

@@ -61,3 +61,9 @@ def test_feature_distribution_shared_edges(spark):
     df = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("b", 5.0)], "filename string, v double")
     got = {(r.filename, r.bin): (r.lo, r.hi, r["count"]) for r in P.feature_distribution(df, ["v"]).collect()}
     assert got == {("a", 0): (0.0, 1.0, 1), ("a", 9): (9.0, 10.0, 1), ("b", 5): (5.0, 6.0, 1)}
+
+
+def test_buckets_of_a_single_value(spark):
+    df = spark.createDataFrame([(5,), (5,)], "cycle bigint")
+    rows = P.assign_buckets(df, "cycle", P.quantile_edges(df, "cycle"), include_lowest=True).collect()
+    assert [(r.bucket, r.lo, r.hi) for r in rows] == [(0, 5.0, 5.0)] * 2

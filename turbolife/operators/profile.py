@@ -100,8 +100,8 @@ def assign_buckets(df: DataFrame, col: str, edges: DataFrame, include_lowest: bo
     x = F.col(col).cast("double")
     b = bucket_of(x, e, include_lowest, max_edges)
     return (df.withColumn("bucket", b)
-            .withColumn("lo", F.when(F.col("bucket").isNotNull(), F.element_at(e, F.col("bucket") + 1)))
-            .withColumn("hi", F.when(F.col("bucket").isNotNull(), F.element_at(e, F.col("bucket") + 2))))
+            .withColumn("lo", F.when(F.col("bucket").isNotNull(), F.try_element_at(e, F.col("bucket") + 1)))
+            .withColumn("hi", F.when(F.col("bucket").isNotNull(), F.coalesce(F.try_element_at(e, F.col("bucket") + 2), F.try_element_at(e, F.lit(-1))))))
 
 
 def linear_fit(df: DataFrame, xs: list[str], y: str) -> DataFrame:

@@ -13,6 +13,10 @@ input is quarantined with a reason instead of being half-parsed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +26,9 @@ from turbolife.schema import LINE_VALUES, value_type
 RECORD_TOKENS = 1 + len(LINE_VALUES)
 LINE_TOKENS = len(LINE_VALUES)
 
-# An ASCII integer of at most 18 digits always fits in 64 bits.
-_INT = r"-?[0-9]{1,18}"
+_INT = r"-?[0-9]+"
+# Integers that may not fit in 64 bits: 19 digits or more after leading zeros.
+_LONG_INT = r"(^| )-?0*[1-9][0-9]{18,}( |$)"
 _DEC = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 # One anchored pattern for the 26 values of a reading, in line order:
 # unit and cycle integers, 3 settings and sensors 1-16 decimals, sensors 17-18
@@ -39,12 +44,12 @@ def tokens_of(text: Column) -> Column:
     return F.split(strip_trailing(text), " ", -1)
 
 
-def _reason(text: Column, tokens: int, pattern: str) -> Column:
+def _reason(text: Column, tokens: int, valid: Callable[[Column], Column]) -> Column:
     """'blank', 'field_count', 'not_numeric', or null for a valid line."""
     body = strip_trailing(text)
     return (F.when(text.rlike(r"^\s*$"), F.lit("blank"))
             .when(F.size(F.split(body, " ", -1)) != tokens, F.lit("field_count"))
-            .when(~body.rlike(pattern), F.lit("not_numeric")))
+            .when(~valid(body), F.lit("not_numeric")))
 
 
 def _values(values_text: Column) -> Column:
@@ -56,6 +61,21 @@ def _values(values_text: Column) -> Column:
     return F.from_csv(values_text, _DDL, {"sep": " ", "mode": "PERMISSIVE"})
 
 
+def _fits(values_text: Column) -> Column:
+    """Whether the integers of a line known to match the pattern fit in 64 bits."""
+    values = _values(values_text)
+    whole = [values[n].isNotNull() for n in LINE_VALUES if value_type(n).typeName() == "long"]
+    return F.when(values_text.rlike(_LONG_INT), reduce(and_, whole)).otherwise(True)
+
+
+def _valid_record(body: Column) -> Column:
+    return F.when(body.rlike(RECORD_PATTERN), _fits(F.regexp_replace(body, "^[^ ]+ ", ""))).otherwise(False)
+
+
+def _valid_line(body: Column) -> Column:
+    return F.when(body.rlike(LINE_PATTERN), _fits(body)).otherwise(False)
+
+
 def classify_records(records: DataFrame, text_col: str = "data") -> DataFrame:
     """Adds ``_reason`` and ``_valid`` to ingest-stream records.
 
@@ -63,7 +83,7 @@ def classify_records(records: DataFrame, text_col: str = "data") -> DataFrame:
     token count is not 27, else 'not_numeric' when a token is not of its
     type; null for valid records.
     """
-    reason = _reason(F.col(text_col), RECORD_TOKENS, RECORD_PATTERN)
+    reason = _reason(F.col(text_col), RECORD_TOKENS, _valid_record)
     return records.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
 
 
@@ -75,7 +95,7 @@ def parse_delivery_records(records: DataFrame) -> DataFrame:
     only matching records are parsed.
     """
     body = strip_trailing(F.col("data"))
-    valid = records.where(body.rlike(RECORD_PATTERN))
+    valid = records.where(_valid_record(body))
     parsed = valid.select("record_id", "arrival_ts",
                           F.substring_index(body, " ", 1).alias("filename"),
                           _values(F.regexp_replace(body, "^[^ ]+ ", "")).alias("_v"))
@@ -90,7 +110,7 @@ def reject_malformed_records(records: DataFrame) -> DataFrame:
 
 def classify_test_lines(lines: DataFrame) -> DataFrame:
     """Adds ``_reason`` and ``_valid`` to raw test-file lines."""
-    reason = _reason(F.col("line"), LINE_TOKENS, LINE_PATTERN)
+    reason = _reason(F.col("line"), LINE_TOKENS, _valid_line)
     return lines.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
 
 
@@ -101,7 +121,7 @@ def parse_test_lines(lines: DataFrame) -> DataFrame:
     stay repeated.  Invalid lines are available from :func:`test_line_rejects`.
     """
     body = strip_trailing(F.col("line"))
-    valid = lines.where(body.rlike(LINE_PATTERN))
+    valid = lines.where(_valid_line(body))
     return valid.select("file_name", "line_no", _values(body).alias("_v")).select("file_name", "line_no", "_v.*")
 
 
