@@ -68,24 +68,47 @@ class PieceEncoder:
         each = self.encode_whole([" " + p for p in pieces])
         return np.array([i for ids in each for i in ids], np.uint32), np.fromiter(map(len, each), np.int64, len(each))
 
+    def _store(self, pieces: list[str], flat: np.ndarray, lengths: np.ndarray) -> None:
+        first, end = len(self._index), self._used + len(flat)
+        while first + len(pieces) > len(self._starts):
+            self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
+            self._lengths = np.concatenate([self._lengths, np.zeros_like(self._lengths)])
+        while end > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+        self._ids[self._used:end] = flat
+        self._lengths[first:first + len(pieces)] = lengths
+        self._starts[first:first + len(pieces)] = self._used + np.cumsum(lengths) - lengths
+        self._used = end
+        self._index.update(zip(pieces, range(first, first + len(pieces))))
+
+    def _gather(self, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Ids of the remembered pieces ``rows``, one after another."""
+        ends = np.cumsum(lengths)
+        shift = np.repeat(self._starts[rows] - (ends - lengths), lengths)
+        return self._ids[shift + np.arange(len(shift))]
+
     def _learn(self, pieces: list[str]) -> None:
-        plain = [p for p in pieces if p.split() == [p] and "\x01" not in p] if self._separator else []
-        other = list(set(pieces).difference(plain))
+        # A word never merges with the full stop or comma after it.
+        stopped: dict[str, list[str]] = {".": [], ",": []}
+        rest = []
+        for p in pieces:
+            own = stopped.get(p[-1:]) if len(p) > 1 and p[-2].isalpha() else None
+            (rest if own is None else own).append(p)
+        known = self._index.keys()
+        rest = list({*rest, *(p[:-1] for own in stopped.values() for p in own)} - known)
+        plain = [p for p in rest if p.split() == [p] and "\x01" not in p] if self._separator else []
+        other = list(set(rest).difference(plain))
         for group in (plain, other):
             for at in range(0, len(group), 2000):
                 part = group[at:at + 2000]
-                flat, lengths = self._encode_pieces(part, joined=group is plain)
-                first, end = len(self._index), self._used + len(flat)
-                while first + len(part) > len(self._starts):
-                    self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
-                    self._lengths = np.concatenate([self._lengths, np.zeros_like(self._lengths)])
-                while end > len(self._ids):
-                    self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-                self._ids[self._used:end] = flat
-                self._lengths[first:first + len(part)] = lengths
-                self._starts[first:first + len(part)] = self._used + np.cumsum(lengths) - lengths
-                self._used = end
-                self._index.update(zip(part, range(first, first + len(part))))
+                self._store(part, *self._encode_pieces(part, joined=group is plain))
+        for stop, own in stopped.items():
+            if own:
+                (mark,) = self.encode_whole([stop])[0]
+                rows = np.fromiter((self._index[p[:-1]] for p in own), np.int64, len(own))
+                lengths = self._lengths[rows]
+                flat = np.insert(self._gather(rows, lengths), np.cumsum(lengths), np.uint32(mark))
+                self._store(own, flat, lengths + 1)
 
     def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
         lists = pc.split_pattern(texts, " ")
@@ -104,10 +127,8 @@ class PieceEncoder:
         heads = self.encode_whole([distinct[i] for i in np.asarray(coded.indices)[offsets[:-1]]])
         lengths = self._lengths[which]
         lengths[offsets[:-1]] = 0
-        ends = np.cumsum(lengths)
-        shift = np.repeat(self._starts[which] - (ends - lengths), lengths)
-        flat = self._ids[shift + np.arange(len(shift))]
-        bounds = np.concatenate([[0], ends])[offsets]
+        flat = self._gather(which, lengths)
+        bounds = np.concatenate([[0], np.cumsum(lengths)])[offsets]
         return [np.concatenate([np.array(head, np.uint32), flat[a:b]])
                 for head, a, b in zip(heads, bounds[:-1], bounds[1:])]
 
