@@ -21,9 +21,9 @@ _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}
 _SPACE_RUN = f"{_WHITE} ({_WHITE}|\\z)"
 
 # Pieces remembered per Python worker before the memory starts afresh.
-MAX_PIECES = 800_000
+MAX_PIECES = 1_000_000
 # Characters of text handled at a time; a single longer text is handled alone.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 2_500_000
 
 
 class PieceEncoder:
