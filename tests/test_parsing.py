@@ -3,9 +3,12 @@
 All records here are made up for the test, including the malformed ones.
 """
 
+import tempfile
+
 from pyspark.sql import functions as F
 
-from turbolife.plans.ingest import infer_layout
+from turbolife.plans import testset
+from turbolife.plans.ingest import infer_layout, parse_and_quarantine
 from turbolife.sources import records as R
 
 GOOD_VALUES = "1 2 -0.0007 0.0004 100 518.67 641.82 1589.7 1400.6 14.62 21.61 554.36 2388.06 9046.19 1.3 " \
@@ -79,3 +82,18 @@ def test_integers_are_valid_when_they_fit_in_64_bits(spark):
     recs = spark.createDataFrame(rows, "record_id bigint, arrival_ts timestamp, data string")
     assert {r.record_id: r.unit_number for r in R.parse_delivery_records(recs).collect()} == {0: 2**63 - 1, 1: -2**63, 2: 1}
     assert [(r.record_id, r.reason) for r in R.reject_malformed_records(recs).collect()] == [(3, "not_numeric")]
+
+
+def test_rejects_and_counts_are_kept(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    recs = spark.createDataFrame([(1, None, "train_FD001.txt " + GOOD_VALUES), (2, None, ""), (3, None, "x 1")],
+                                 "record_id bigint, arrival_ts timestamp, data string")
+    assert parse_and_quarantine(recs, folder + "/records").count() == 1
+    assert spark.read.parquet(folder + "/records/counts").first().asDict() == {"valid": 1, "rejected": 2}
+    assert {r.record_id for r in spark.read.parquet(folder + "/records/rejects").collect()} == {2, 3}
+    lines = [("test_FD001.txt", 1, GOOD_VALUES), ("test_FD001.txt", 2, ""), ("test_FD002.txt", 1, "1 2"), ("test_FD002.txt", 2, "")]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string").write.parquet(folder + "/test_lines.parquet")
+    assert testset.parse_test_lines(spark, folder, folder + "/lines").count() == 1
+    assert {tuple(r) for r in spark.read.parquet(folder + "/lines/counts").collect()} == {("test_FD001.txt", 1), ("test_FD002.txt", 2)}
+    assert {(r.file_name, r.line_no, r.reason) for r in spark.read.parquet(folder + "/lines/rejects").collect()} == {
+        ("test_FD001.txt", 2, "blank"), ("test_FD002.txt", 1, "field_count"), ("test_FD002.txt", 2, "blank")}

@@ -70,6 +70,18 @@ def test_incremental_curate_equals_single_batch(spark):
     assert {r.failure_cycle for r in incremental.read_curated(spark, root).where("cycle = 30").collect()} == {0}
 
 
+def test_an_earlier_copy_in_a_later_batch_moves_the_reading(spark):
+    t0 = dt.datetime(2026, 3, 9, 10)
+    line = f"train_FD001.txt 1 %d {VALUES}"
+    recs = spark.createDataFrame([(1, t0, line % 1), (2, t0 + dt.timedelta(hours=1), line % 2), (3, t0 - dt.timedelta(hours=2), line % 1)],
+                                 "record_id bigint, arrival_ts timestamp, data string")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for batch in range(3):
+        incremental.curate_batch(parse_delivery_records(recs.where(F.col("record_id") == batch + 1)), batch, root)
+    got = {(r.cycle, r.hour, r.failure_cycle) for r in incremental.read_curated(spark, root).collect()}
+    assert got == {(1, "08", 1), (2, "11", 0)} and incremental.read_curated(spark, root).count() == 2
+
+
 def test_landing_keeps_every_record_once(spark):
     recs = records(spark)
     src = stage(spark, recs, 3)

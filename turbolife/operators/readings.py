@@ -61,36 +61,31 @@ def unit_lifetime(readings: DataFrame) -> DataFrame:
                                              F.count("*").alias("readings"))
 
 
-def attach_lifetime(readings: DataFrame) -> DataFrame:
-    """Every reading with its engine's last observed cycle as ``last_cycle``."""
-    last = readings.groupBy(*ENGINE_KEY).agg(F.max("cycle").alias("last_cycle"))
+def attach_lifetime(readings: DataFrame, observed: DataFrame | None = None) -> DataFrame:
+    """Every reading with its engine's last observed cycle as ``last_cycle``.
+
+    ``observed`` may hold the raw copies that ``readings`` were resolved from.  The
+    largest cycle is the same there, and costs one partial aggregate over three
+    columns instead of resolving the copies again.
+    """
+    last = (readings if observed is None else observed).groupBy(*ENGINE_KEY).agg(F.max("cycle").alias("last_cycle"))
     return join_small(readings, last, ENGINE_KEY)
 
 
-def label_rul(readings: DataFrame) -> DataFrame:
+def label_rul(readings: DataFrame, observed: DataFrame | None = None) -> DataFrame:
     """Adds ``failure_cycle`` = engine's largest cycle - cycle (0 on the last).
 
     Computed as a partial aggregate per engine joined back to the readings,
     not as a window over the engine: a window would put a whole engine,
-    however long, into one task.
+    however long, into one task.  ``observed`` is that of :func:`attach_lifetime`.
     """
-    with_last = attach_lifetime(readings)
+    with_last = attach_lifetime(readings, observed)
     return with_last.withColumn(LABEL, F.col("last_cycle") - F.col("cycle")).drop("last_cycle")
 
 
 def curate(mapped: DataFrame) -> DataFrame:
-    """The curated table: resolved readings labelled with RUL, curated column order.
-
-    The engine's largest cycle is the same over raw copies as over resolved
-    readings, so it is aggregated straight from the mapped rows: a map-side
-    partial aggregate over three columns instead of a second pass through
-    the copy resolution.
-    """
-    readings = resolve_copies(mapped)
-    last = (mapped.where(F.col("unit_number").isNotNull() & F.col("cycle").isNotNull())
-            .groupBy(*ENGINE_KEY).agg(F.max("cycle").alias("last_cycle")))
-    labelled = join_small(readings, last, ENGINE_KEY)
-    return labelled.withColumn(LABEL, F.col("last_cycle") - F.col("cycle")).select(*CURATED_COLUMNS)
+    """The curated table: resolved readings labelled with RUL, curated column order."""
+    return label_rul(resolve_copies(mapped), mapped).select(*CURATED_COLUMNS)
 
 
 def mean_lifetime(lifetimes: DataFrame) -> DataFrame:
@@ -110,9 +105,9 @@ def split_by_unit(curated: DataFrame, modulus: int = 3) -> DataFrame:
     return curated.withColumn("split", F.when(is_val, "validation").otherwise("train"))
 
 
-def split_by_time(curated: DataFrame, fraction: float = 0.8) -> DataFrame:
+def split_by_time(readings: DataFrame, fraction: float = 0.8, observed: DataFrame | None = None) -> DataFrame:
     """Adds ``split``: 'train' for cycle <= fraction * engine's largest cycle."""
-    with_last = attach_lifetime(curated)
+    with_last = attach_lifetime(readings, observed)
     is_train = F.col("cycle") <= F.lit(fraction) * F.col("last_cycle")
     return with_last.withColumn("split", F.when(is_train, "train").otherwise("validation")).drop("last_cycle")
 

@@ -62,7 +62,8 @@ def apply_mapping_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_rul(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RD.label_rul(readings(spark, tables_dir)).select(*READING_KEY, LABEL)
+    raw = mapped(spark, tables_dir)
+    return RD.label_rul(RD.resolve_copies(raw).select(*READING_KEY), raw).select(*READING_KEY, LABEL)
 
 
 def unit_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def unit_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RD.attach_lifetime(readings(spark, tables_dir).select(*READING_KEY)) \
-        .select(*READING_KEY, "last_cycle")
+    raw = mapped(spark, tables_dir)
+    return RD.attach_lifetime(RD.resolve_copies(raw).select(*READING_KEY), raw).select(*READING_KEY, "last_cycle")
 
 
 def mean_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +84,8 @@ def split_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_by_time(spark: SparkSession, tables_dir: str, fraction: float = 0.8) -> DataFrame:
-    return RD.split_by_time(readings(spark, tables_dir).select(*READING_KEY), fraction) \
-        .select(*READING_KEY, "split")
+    raw = mapped(spark, tables_dir)
+    return RD.split_by_time(RD.resolve_copies(raw).select(*READING_KEY), fraction, raw).select(*READING_KEY, "split")
 
 
 def fleet_split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

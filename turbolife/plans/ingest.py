@@ -16,25 +16,22 @@ def delivery_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "delivery_records")
 
 
-def parse_and_quarantine(records: DataFrame, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Split records into typed readings and quarantined rejects.
+def parse_and_quarantine(records: DataFrame, quarantine_path: str) -> DataFrame:
+    """Typed readings of the valid records; what the run rejected goes to a new folder.
 
-    Rejects (record_id, data, reason) are written to ``quarantine_path`` as
-    Parquet.  Returns the valid readings and a one-row run report with the
-    valid and rejected counts, both computed in one pass over the records.
+    ``quarantine_path`` must not exist yet.  It receives ``rejects`` (record_id,
+    data, reason) and ``counts``, one row with the run's valid and rejected records.
     """
-    classified = R.classify_records(records)
-    R.reject_malformed_records(records).write.mode("overwrite").parquet(quarantine_path)
-    report = classified.agg(F.count_if(F.col("_valid")).alias("valid"),
-                            F.count_if(~F.col("_valid")).alias("rejected"))
-    return R.parse_delivery_records(records), report
+    R.reject_malformed_records(records).write.parquet(f"{quarantine_path}/rejects")
+    (R.classify_records(records).agg(F.count_if("_valid").alias("valid"), F.count_if(~F.col("_valid")).alias("rejected"))
+     .write.parquet(f"{quarantine_path}/counts"))
+    return R.parse_delivery_records(records)
 
 
 def parse_delivery_records(spark: SparkSession, tables_dir: str,
                            quarantine_path: str | None = None) -> DataFrame:
-    valid, _ = parse_and_quarantine(delivery_records(spark, tables_dir),
-                                    quarantine_path or fresh_folder(spark, "quarantine"))
-    return valid
+    return parse_and_quarantine(delivery_records(spark, tables_dir),
+                                quarantine_path or fresh_folder(spark, "quarantine"))
 
 
 def reject_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:

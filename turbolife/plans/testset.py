@@ -9,14 +9,26 @@ from turbolife.operators import censored as C
 from turbolife.operators import profile as P
 from turbolife.operators import views as V
 from turbolife.plans.curation import curated
-from turbolife.session import read_table
+from turbolife.session import fresh_folder, read_table
 from turbolife.sources import records as R
 
 
-def parse_test_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.parse_test_lines(read_table(spark, tables_dir, "test_lines"))
 
 
+def parse_test_lines(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed readings of the valid lines; the others go to a new folder.
+
+    ``quarantine_path`` must not exist yet.  It receives ``rejects`` (file name, line
+    number, line, reason) and ``counts``, the number of rejects per file.
+    """
+    folder = quarantine_path or fresh_folder(spark, "quarantine")
+    test_line_rejects(spark, tables_dir).write.parquet(f"{folder}/rejects")
+    R.rejects_per_file(spark.read.parquet(f"{folder}/rejects")).write.parquet(f"{folder}/counts")
+    return valid_lines(spark, tables_dir)
+
+
 def test_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined test lines with file name, line number and reason."""
     return R.test_line_rejects(read_table(spark, tables_dir, "test_lines"))
@@ -27,7 +39,7 @@ def read_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def test_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.test_readings(parse_test_lines(spark, tables_dir))
+    return C.test_readings(valid_lines(spark, tables_dir))
 
 
 def true_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +74,7 @@ def tag_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inference_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.inference_payload(parse_test_lines(spark, tables_dir))
+    return V.inference_payload(valid_lines(spark, tables_dir))
 
 
 def observed_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

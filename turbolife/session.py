@@ -45,7 +45,6 @@ def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inne
     broadcast only when that count is within ``max_rows``.  Otherwise a shuffle
     join is planned and adaptive execution handles skewed keys.
     """
-    n = small.limit(max_rows + 1).count()
-    if n <= max_rows:
+    if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -131,9 +131,9 @@ def test_line_rejects(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line", F.col("_reason").alias("reason")))
 
 
-def rejects_per_file(lines: DataFrame) -> DataFrame:
-    """Count of invalid lines per test file."""
-    return test_line_rejects(lines).groupBy("file_name").agg(F.count("*").alias("rejected"))
+def rejects_per_file(rejects: DataFrame) -> DataFrame:
+    """Rows of :func:`test_line_rejects` per test file."""
+    return rejects.groupBy("file_name").agg(F.count("*").alias("rejected"))
 
 
 def read_truth(rul_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,10 @@ Each micro-batch:
    (never from the curated table being rewritten): the earliest copy of each
    reading, RUL = the engine's largest cycle - cycle;
 4. overwrites exactly the affected curated partitions (dynamic partition
-   overwrite), carrying the other engines' rows in them along.
+   overwrite), carrying the other engines' rows in them along;
+5. records the affected partitions (``hours/batch=<id>``), also those left without
+   rows.  Overwriting cannot empty a folder, so readers skip rows older than the
+   last batch recorded for their hour.
 
 The result equals one batch run over all records, however the stream is cut.
 """
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from turbolife.functions.time import arrival_partitions
 from turbolife.schema import CURATED_COLUMNS, CURATED_SCHEMA, ENGINE_KEY, LABEL, PARTITION_COLS
@@ -27,6 +31,9 @@ from turbolife.sources.records import parse_delivery_records
 from turbolife.streaming.common import DELIVERY_SCHEMA, read_stream, run, write_batch
 from turbolife.streaming.dedupe import OUTPUT_DDL, earliest_copies
 
+HOURS_DDL = ", ".join(f"{c} string" for c in [*PARTITION_COLS, "batch"])
+VERSIONED_SCHEMA = StructType([*CURATED_SCHEMA.fields, StructField("version", LongType())])
+
 
 def label_from_history(history: DataFrame) -> DataFrame:
     """Curated rows (earliest copies, labelled, arrival folders) from typed readings."""
@@ -40,15 +47,18 @@ def curate_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     store = f"{root}/readings"
     write_batch(batch, store, batch_id)
+    batch = spark.read.schema(OUTPUT_DDL).parquet(f"{store}/batch={batch_id:012d}")
     history = spark.read.schema(OUTPUT_DDL + ", batch string").parquet(store).drop("batch")
     with_parts = history.select("*", *arrival_partitions(F.col("arrival_ts")))
     touched = batch.select(*ENGINE_KEY).distinct()
-    parts = with_parts.join(touched, ENGINE_KEY, "left_semi").select(*PARTITION_COLS).distinct()
+    parts = with_parts.join(touched, ENGINE_KEY, "left_semi").select(*PARTITION_COLS).distinct().persist()
     engines = with_parts.join(parts, PARTITION_COLS, "left_semi").select(*ENGINE_KEY).distinct()
     relevant = history.join(engines, ENGINE_KEY, "left_semi")
-    rows = label_from_history(relevant).join(parts, PARTITION_COLS, "left_semi")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = label_from_history(relevant).join(parts, PARTITION_COLS, "left_semi").withColumn("version", F.lit(batch_id).cast("bigint"))
+    (rows.hint("rebalance", *PARTITION_COLS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLS).parquet(f"{root}/curated"))
+    write_batch(parts, f"{root}/hours", batch_id)
+    parts.unpersist()
 
 
 def curate_stream(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str,
@@ -59,4 +69,7 @@ def curate_stream(spark: SparkSession, source_dir: str, root: str, checkpoint_di
 
 
 def read_curated(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(CURATED_SCHEMA).parquet(f"{root}/curated").select(*CURATED_COLUMNS)
+    rows = spark.read.schema(VERSIONED_SCHEMA).parquet(f"{root}/curated")
+    hours = spark.read.schema(HOURS_DDL).parquet(f"{root}/hours")
+    latest = hours.groupBy(*PARTITION_COLS).agg(F.max(F.col("batch").cast("bigint")).alias("latest"))
+    return rows.join(latest, PARTITION_COLS).where("version >= latest").select(*CURATED_COLUMNS)
