@@ -19,6 +19,11 @@ _WHITE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}
 # White space around a space (or a space in a closing run) is read as one unit
 # by some vocabularies, so texts holding it are encoded from end to end.
 _SPACE_RUN = f"{_WHITE} ({_WHITE}|\\z)"
+# A word never merges with the full stop or comma after it, so these become pieces
+# of their own.  The mark tells them from stops that follow a space; texts that hold
+# the mark themselves are encoded from end to end.
+_MARK = "\x02"
+_STOPPED = r"(\pL)([.,])( |\z)"
 
 # Pieces remembered per Python worker before the memory starts afresh.
 MAX_PIECES = 1_000_000
@@ -52,6 +57,8 @@ class PieceEncoder:
         self._lengths = np.zeros(1 << 16, np.int64)
         self._ids = np.zeros(1 << 18, np.uint32)
         self._used = 0
+        stops = self.encode_whole([".", ","])
+        self._store([_MARK + ".", _MARK + ","], np.array(sum(stops, []), np.uint32), np.array([len(i) for i in stops]))
 
     def encode_whole(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text, read from end to end by the library."""
@@ -88,30 +95,15 @@ class PieceEncoder:
         return self._ids[shift + np.arange(len(shift))]
 
     def _learn(self, pieces: list[str]) -> None:
-        # A word never merges with the full stop or comma after it.
-        stopped: dict[str, list[str]] = {".": [], ",": []}
-        rest = []
-        for p in pieces:
-            own = stopped.get(p[-1:]) if len(p) > 1 and p[-2].isalpha() else None
-            (rest if own is None else own).append(p)
-        known = self._index.keys()
-        rest = list({*rest, *(p[:-1] for own in stopped.values() for p in own)} - known)
-        plain = [p for p in rest if p.split() == [p] and "\x01" not in p] if self._separator else []
-        other = list(set(rest).difference(plain))
+        plain = [p for p in pieces if p.split() == [p] and "\x01" not in p] if self._separator else []
+        other = list(set(pieces).difference(plain)) if len(plain) < len(pieces) else []
         for group in (plain, other):
             for at in range(0, len(group), 2000):
                 part = group[at:at + 2000]
                 self._store(part, *self._encode_pieces(part, joined=group is plain))
-        for stop, own in stopped.items():
-            if own:
-                (mark,) = self.encode_whole([stop])[0]
-                rows = np.fromiter((self._index[p[:-1]] for p in own), np.int64, len(own))
-                lengths = self._lengths[rows]
-                flat = np.insert(self._gather(rows, lengths), np.cumsum(lengths), np.uint32(mark))
-                self._store(own, flat, lengths + 1)
 
     def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
-        lists = pc.split_pattern(texts, " ")
+        lists = pc.split_pattern(pc.replace_substring_regex(texts, _STOPPED, rf"\1 {_MARK}\2\3"), " ")
         offsets = np.asarray(lists.offsets)
         coded = lists.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -119,7 +111,7 @@ class PieceEncoder:
         if new:
             if len(self._index) + len(new) > self._max_pieces:
                 self._forget()
-                new = distinct
+                new = [p for p in distinct if p not in self._index]
             self._learn(new)
         rows = np.fromiter(map(self._index.__getitem__, distinct), np.int64, len(distinct))
         which = rows[np.asarray(coded.indices)]
@@ -135,7 +127,7 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of every whole text in turn (null: none), unsigned 32-bit."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = np.asarray(pc.match_substring_regex(texts, _SPACE_RUN).cast(pa.uint8()))
+        whole = np.asarray(pc.match_substring_regex(texts, f"{_SPACE_RUN}|{_MARK}").cast(pa.uint8()))
         sizes = np.cumsum(np.asarray(pc.utf8_length(texts)))
         at = 0
         while at < len(texts):
