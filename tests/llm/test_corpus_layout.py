@@ -5,11 +5,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from turbolife.llm import nearest, ngram_join, packing, quality, sharding, token_files, url_reputation
 from turbolife.llm.components import connected_components
+from turbolife.llm.pieces import PieceEncoder
 from turbolife.session import fresh_folder
 
 ODD_TEXTS = [None, "", " \n", "one", "one two  three", "a  \n b  ", "<|endoftext|> é́ ß", "x " * 6000, "one", "\x01 \x0b y"]
@@ -190,3 +192,12 @@ def test_quality_of_odd_texts_and_without_labels(spark):
     assert len(rows) == len(ODD_TEXTS) and all(r.score > 0.5 and r.part == "clash" for r in rows)
     some = spark.createDataFrame([(9, 1), (12, 1), (15, 0)], "doc_id bigint, quality int")
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, quality.train_quality(docs, some)).collect())
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_around_full_stops_give_the_ids_of_whole_texts(name):
+    # Made up for the test, with control characters among the words.
+    texts = ["", "a.", "a. ", "a.  b", ". a", ", ,", "A.B. c", "x\x02. y", "\x02.", "é. é. b", "中. 文, 字", "a.\nb. c",
+             "a.. b, c,", "1. 2, b1. c", "it's, x", " a. b", "\x01 a. b", "a\x01. b"]
+    encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == encoder.encode_whole(texts)
