@@ -40,6 +40,8 @@ BUCKET_TOKENS, TREE_SETS = 4_000_000, 400
 _FLUSH_TOKENS = 1_000_000
 # Groups that share a rare n-gram from which their pairs are named once only.
 CROWDED = 12
+# 64-bit words in the parity map of a set.
+PARITY_WORDS = 8
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IN_WORD = np.array([b not in (9, 10, 11, 12, 13, 32) for b in range(256)])
@@ -385,6 +387,33 @@ def _pairs(rare: DataFrame, wanted: Column) -> DataFrame:
             .select("component", F.col("other_component").alias("other")))
 
 
+def _outlines(member: DataFrame) -> DataFrame:
+    """What all sets of a group share, to tell groups apart without comparing their sets.
+
+    A set's parity map has a bit for each of 512 places: whether an odd number of its
+    n-grams fall there.  ``all_k`` has the bits that are set in every map of the group,
+    ``any_k`` those set in any.  ``slack`` is nine times the share of a set in the n-grams
+    that it and a linked set may have apart, less those that it has alone.
+    """
+    maps = [F.expr(f"aggregate(tokens, 0L, (x, t) -> if((t & {PARITY_WORDS - 1}) = {k}, "
+                   f"x ^ shiftleft(1L, int(shiftright(t, 8) & 63)), x))").alias(f"map_{k}") for k in range(PARITY_WORDS)]
+    return (member.select("component", (9 * F.size("tokens") - 8 * F.col("n")).alias("slack"), *maps)
+            .groupBy("component").agg(F.max("slack").alias("slack"),
+                                      *[F.bit_and(f"map_{k}").alias(f"all_{k}") for k in range(PARITY_WORDS)],
+                                      *[F.bit_or(f"map_{k}").alias(f"any_{k}") for k in range(PARITY_WORDS)]))
+
+
+def _may_link() -> Column:
+    """False only if no set of a group can reach the similarity with one of the other group.
+
+    Linked sets have at most a ninth of their summed sizes apart, and every place
+    whose parity differs holds at least one such n-gram.
+    """
+    apart = sum(F.bit_count(F.col(f"{a}all_{k}").bitwiseAND(F.bitwise_not(F.col(f"{b}any_{k}"))))
+                for k in range(PARITY_WORDS) for a, b in (("", "other_"), ("other_", "")))
+    return 9 * apart <= F.col("slack") + F.col("other_slack")
+
+
 def _remaining_links(sets: DataFrame, groups: DataFrame, bins: int) -> DataFrame:
     """Links between groups that share one of the rarest n-grams of their sets."""
     member = sets.select("doc_id", "n", "tokens", "order").join(
@@ -398,13 +427,15 @@ def _remaining_links(sets: DataFrame, groups: DataFrame, bins: int) -> DataFrame
     several = rare.groupBy("token").agg(F.count("*").alias("_n")).where("_n > 1")
     rare = _written(rare.join(several, "token"), "rare-ngrams")
     # Where many groups share n-grams, each keeps up to 64 of them in mind, and a pair
-    # is named only at the smallest that both know.
+    # is named only at the smallest that both know, if their outlines allow a link.
     known = (rare.where(F.col("_n") >= CROWDED).groupBy("component", F.pmod("token", F.lit(64)).alias("_slot"))
              .agg(F.min("token").alias("token")).groupBy("component").agg(F.collect_list("token").alias("known")))
-    crowded = rare.where(F.col("_n") >= CROWDED).join(known, "component").select("token", "component", "known")
+    outlines = _outlines(member.join(known, "component", "left_semi"))
+    crowded = (rare.where(F.col("_n") >= CROWDED).drop("_n").join(known.join(outlines, "component"), "component")
+               .select("token", "component", "known", *outlines.columns[1:]))
     first = F.coalesce(F.array_min(F.array_intersect("known", "other_known")) >= F.col("token"), F.lit(True))
     pairs = _pairs(rare.where(F.col("_n") < CROWDED).select("token", "component"), F.lit(True)).unionByName(
-        _pairs(crowded, first)).distinct()
+        _pairs(crowded, _may_link() & first)).distinct()
     sizes = member.groupBy("component").agg(F.count("*").alias("size"))
     pairs = (pairs.join(sizes, "component")
              .join(sizes.select(F.col("component").alias("other"), F.col("size").alias("other_size")), "other"))
