@@ -26,3 +26,9 @@ def test_exact_and_approx_match_brute_force(spark):
         assert abs(r.distance - want) < 1e-12
         assert (r.n_a, r.n_b) == (len(groups[a]), len(groups[b]))
         assert abs(approx[(a, b)].distance - want) <= 0.01
+
+
+def test_single_file_and_names_that_differ_in_case(spark):
+    df = spark.createDataFrame([("a", 1.0), ("A", 2.0), ("a", 2.0), (None, 5.0)], "filename string, x double")
+    assert ks_exact(df.where("filename = 'a'"), ["x"]).collect() == []
+    assert [tuple(r) for r in ks_exact(df, ["x"]).collect()] == [("x", "A", "a", 1, 2, 0.5)]

@@ -4,8 +4,8 @@ The distance of a feature between groups a and b is the largest gap between
 their empirical CDFs, F(x) = share of non-null values <= x.
 
 ``ks_exact`` compares the CDFs at every distinct value: values are counted
-per (feature, value) and group, and cumulated with a running window sum per
-feature.  Each window holds the distinct values of one feature, not the rows.
+per (feature, value) and group, and cumulated over ranges of values, so a
+feature spreads over many tasks.
 
 ``ks_approx`` summarises each (feature, group) with a fixed-size quantile
 sketch and compares the sketched CDFs, so its memory does not depend on the
@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from turbolife.operators.profile import to_long
+from turbolife.operators.ranks import cumulate
 
 # Points of the sketched CDF and the sketch's rank accuracy.
 APPROX_POINTS = 400
@@ -28,31 +28,25 @@ APPROX_ACCURACY = 10_000
 def ks_exact(df: DataFrame, features: list[str], by: str = "filename") -> DataFrame:
     """Per (feature, a, b) with a < b: n_a, n_b and the exact KS distance.
 
-    Values are counted per (feature, value) with one count column per group
-    (a pivot; the groups are the few source files), cumulated by one running
-    window per feature, and every pair's largest CDF gap is taken in a single
-    aggregation.  The window holds a feature's distinct values, not its rows.
+    The groups are the few source files, whose names are listed first; rows without
+    a name belong to none.  With fewer than two groups the result is empty.
     """
-    long = to_long(df, features, [by], "feature", "value").where(F.col("value").isNotNull())
-    counts = long.groupBy("feature", "value").pivot(by).agg(F.count("value"))
-    groups = sorted(c for c in counts.columns if c not in ("feature", "value"))
-    per_feature = Window.partitionBy("feature")
-    running = per_feature.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cdf = counts.select("feature", *[
-        (F.sum(F.coalesce(F.col(f"`{g}`"), F.lit(0))).over(running)
-         / F.sum(F.coalesce(F.col(f"`{g}`"), F.lit(0))).over(per_feature)).alias(f"F{i}")
-        for i, g in enumerate(groups)], *[
-        F.sum(F.coalesce(F.col(f"`{g}`"), F.lit(0))).over(per_feature).alias(f"n{i}")
-        for i, g in enumerate(groups)])
+    groups = sorted(r[0] for r in df.select(by).where(F.col(by).isNotNull()).distinct().collect())
     pairs = [(i, j) for i in range(len(groups)) for j in range(i + 1, len(groups))]
-    agg = cdf.groupBy("feature").agg(
-        *[F.max(F.abs(F.col(f"F{i}") - F.col(f"F{j}"))).alias(f"d{i}_{j}") for i, j in pairs],
-        *[F.max(f"n{i}").alias(f"n{i}") for i in range(len(groups))])
-    rows = F.array(*[F.struct(F.lit(groups[i]).alias("file_a"), F.lit(groups[j]).alias("file_b"),
-                              F.col(f"n{i}").alias("n_a"), F.col(f"n{j}").alias("n_b"),
-                              F.col(f"d{i}_{j}").alias("distance")) for i, j in pairs])
-    out = agg.select("feature", F.inline(rows)).where((F.col("n_a") > 0) & (F.col("n_b") > 0))
-    return out.select("feature", "file_a", "file_b", "n_a", "n_b", "distance")
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "feature string, file_a string, file_b string, "
+                                                   "n_a bigint, n_b bigint, distance double")
+    long = to_long(df, features, [by], "feature", "value").where(F.col("value").isNotNull())
+    amounts = [f"n{i}" for i in range(len(groups))]
+    counts = long.groupBy("feature", "value").agg(
+        *[F.count_if(F.col(by) == F.lit(g)).alias(n) for g, n in zip(groups, amounts)])
+    sums = cumulate(counts, "feature", "value", amounts)
+    share = [F.try_divide(F.col(f"upto_{n}"), F.col(f"all_{n}")) for n in amounts]
+    rows = sums.groupBy("feature").agg(F.array(*[
+        F.struct(F.lit(groups[i]).alias("file_a"), F.lit(groups[j]).alias("file_b"),
+                 F.max(f"all_n{i}").alias("n_a"), F.max(f"all_n{j}").alias("n_b"),
+                 F.max(F.abs(share[i] - share[j])).alias("distance")) for i, j in pairs]).alias("rows"))
+    return rows.select("feature", F.inline("rows")).where((F.col("n_a") > 0) & (F.col("n_b") > 0))
 
 
 def ks_approx(df: DataFrame, features: list[str], by: str = "filename",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from turbolife.functions.numeric import DECIMAL_PATTERN
 from turbolife.operators.profile import EDGE_DECIMALS, to_long
+from turbolife.operators.ranks import aggregate_with_quantiles
 
 DECILES = [i / 10 for i in range(1, 10)]
 DRIFT_THRESHOLD = 0.25
@@ -68,13 +69,12 @@ def baseline_profile(baseline: DataFrame, features: list[str]) -> DataFrame:
     """Per feature: present, missing, mean, std, min, max, edges, kind,
     completeness, non_negative and ``edge_cdf`` (baseline share <= each edge)."""
     long = to_long(baseline, features, [], "feature", "value")
-    probs = F.array(*[F.lit(p) for p in DECILES])
-    stats = long.groupBy("feature").agg(
+    stats = aggregate_with_quantiles(long, ["feature"], "value", DECILES, [
         F.count("value").alias("present"), F.count_if(F.col("value").isNull()).alias("missing"),
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
-        F.transform(F.percentile("value", probs), lambda e: F.round(e, EDGE_DECIMALS)).alias("edges"),
-        F.count_if(F.col("value") != F.floor("value")).alias("_fractional"))
+        F.count_if(F.col("value") != F.floor("value")).alias("_fractional")])
+    stats = stats.withColumn("edges", F.transform("_q", lambda e: F.round(e, EDGE_DECIMALS))).drop("_q")
     stats = stats.select(
         "*", F.when(F.col("_fractional") == 0, "integral").otherwise("fractional").alias("kind"),
         (F.col("present") / (F.col("present") + F.col("missing"))).alias("completeness"),

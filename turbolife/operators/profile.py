@@ -5,9 +5,8 @@ so each column's statistics are finished by a different task instead of
 all columns meeting in one global aggregate.
 
 Quantiles interpolate linearly at position ``(n - 1) p`` of the sorted
-non-null values (Spark's exact ``percentile``).  Exact percentiles keep each
-distinct value with a count; ``describe(approx=True)`` uses a fixed-size
-sketch instead, for columns too large for that.
+non-null values.  They are exact and spread each column over many tasks;
+``describe(approx=True)`` uses a fixed-size sketch instead, which needs one pass.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turbolife.operators.ranks import aggregate_with_quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 # Sketch accuracy for approximate quartiles: rank error about count / 10000.
 APPROX_ACCURACY = 10_000
@@ -29,14 +30,10 @@ def to_long(df: DataFrame, columns: list[str], ids: list[str] | None = None,
     return wide.unpivot(ids, columns, name, value)
 
 
-def summary_aggs(value: str = "value", approx: bool = False) -> list[Column]:
+def summary_aggs(value: str = "value") -> list[Column]:
     v = F.col(value)
-    if approx:
-        q = F.percentile_approx(v, F.array(*[F.lit(p) for p in QUARTILES]), APPROX_ACCURACY)
-    else:
-        q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
     return [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max")]
+            F.min(v).alias("min"), F.max(v).alias("max")]
 
 
 def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,14 +47,16 @@ def describe(df: DataFrame, columns: list[str], by: list[str] | None = None,
     """count, mean, sample std, min, quartiles, max per (by..., column)."""
     by = by or []
     long = to_long(df, columns, by)
-    agg = long.groupBy(*by, "column").agg(*summary_aggs(approx=approx))
-    return _finish(agg, [*by, "column"])
+    keys = [*by, "column"]
+    if approx:
+        q = F.percentile_approx("value", F.array(*[F.lit(p) for p in QUARTILES]), APPROX_ACCURACY)
+        return _finish(long.groupBy(*keys).agg(*summary_aggs(), q.alias("_q")), keys)
+    return _finish(aggregate_with_quantiles(long, keys, "value", QUARTILES, summary_aggs()), keys)
 
 
 def describe_values(df: DataFrame, value: str) -> DataFrame:
     """The same eight statistics over one column, as a single row."""
-    agg = df.agg(*summary_aggs(value))
-    return _finish(agg, [])
+    return _finish(aggregate_with_quantiles(df, [], value, QUARTILES, summary_aggs(value)), [])
 
 
 def quantile_edges(df: DataFrame, col: str, n_buckets: int = 10) -> DataFrame:
@@ -66,9 +65,9 @@ def quantile_edges(df: DataFrame, col: str, n_buckets: int = 10) -> DataFrame:
     Interpolated linearly, rounded to 9 decimals so interpolation noise does
     not move a whole value across an edge, and with equal edges merged.
     """
-    probs = F.array(*[F.lit(i / n_buckets) for i in range(n_buckets + 1)])
-    raw = F.percentile(F.col(col).cast("double"), probs)
-    return df.agg(F.array_distinct(F.transform(raw, lambda e: F.round(e, EDGE_DECIMALS))).alias("edges"))
+    probs = [i / n_buckets for i in range(n_buckets + 1)]
+    found = aggregate_with_quantiles(df, [], col, probs, [F.count(col).alias("_n")])
+    return found.select(F.array_distinct(F.transform("_q", lambda e: F.round(e, EDGE_DECIMALS))).alias("edges"))
 
 
 def bucket_of(x: Column, edges: Column, include_lowest: bool, max_edges: int) -> Column:
