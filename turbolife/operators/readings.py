@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from turbolife.functions.time import partition_order
 from turbolife.schema import (CURATED_COLUMNS, ENGINE_KEY, LABEL, LINE_VALUES, PARTITION_COLS,
@@ -88,6 +89,23 @@ def curate(mapped: DataFrame) -> DataFrame:
     return label_rul(resolve_copies(mapped), mapped).select(*CURATED_COLUMNS)
 
 
+def find_lost_readings(readings: DataFrame, span: int = 100_000) -> DataFrame:
+    """Ranges of cycles from 1 to an engine's last that have no reading: first_missing, last_missing, missing.
+
+    Each reading is compared with the one before it within a span of cycles; a table
+    with one row per span supplies the reading before a span's first.
+    """
+    rows = readings.where("cycle >= 1").select(*READING_KEY, F.floor(F.col("cycle") / span).alias("_span"))
+    earlier = Window.partitionBy(*ENGINE_KEY).orderBy("_span")
+    spans = rows.groupBy(*ENGINE_KEY, "_span").agg(F.max("cycle").alias("_last")).select(
+        *ENGINE_KEY, "_span", F.lag("_last", 1, 0).over(earlier).alias("_before"))
+    within = Window.partitionBy(*ENGINE_KEY, "_span").orderBy("cycle")
+    gaps = (rows.withColumn("_previous", F.lag("cycle").over(within)).join(spans, [*ENGINE_KEY, "_span"])
+            .withColumn("first_missing", F.coalesce("_previous", "_before") + 1).where("first_missing < cycle"))
+    return gaps.select(*ENGINE_KEY, "first_missing", (F.col("cycle") - 1).alias("last_missing"),
+                       (F.col("cycle") - F.col("first_missing")).alias("missing"))
+
+
 def mean_lifetime(lifetimes: DataFrame) -> DataFrame:
     """Mean last cycle per file, plus one row (filename null) over all engines."""
     return (lifetimes.rollup("filename")

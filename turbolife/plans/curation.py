@@ -75,6 +75,11 @@ def attach_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RD.attach_lifetime(RD.resolve_copies(raw).select(*READING_KEY), raw).select(*READING_KEY, "last_cycle")
 
 
+def find_lost_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycle ranges per engine that never arrived, for the publisher to send again."""
+    return RD.find_lost_readings(readings(spark, tables_dir))
+
+
 def mean_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RD.mean_lifetime(RD.unit_lifetime(readings(spark, tables_dir)))
 

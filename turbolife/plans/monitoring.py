@@ -35,9 +35,13 @@ def sampled_requests(spark: SparkSession, tables_dir: str, pct: float = 100.0) -
 
 def capture_inference(spark: SparkSession, tables_dir: str, pct: float = 100.0,
                       path: str | None = None) -> DataFrame:
-    """Append the sampled requests under hourly folders and return what was written."""
+    """Write the sampled requests under hourly folders and return what the folder holds.
+
+    A rerun replaces the hours it writes, so no request is repeated.
+    """
     path = path or fresh_folder(spark, "captures")
-    sampled_requests(spark, tables_dir, pct).write.mode("append").partitionBy(*PARTITION_COLS).parquet(path)
+    (sampled_requests(spark, tables_dir, pct).hint("rebalance", *PARTITION_COLS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLS).parquet(path))
     schema = ("event_id string, capture_id bigint, inference_ts timestamp, variant_name string, "
               "input_data string, output_data string, year string, month string, day string, hour string")
     return spark.read.schema(schema).parquet(path).select(
@@ -102,18 +106,18 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitor_alerts(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """One row per hour of captured traffic: violations, drift alerts, retrain flag.
 
-    The hourly runs are one grouped computation; each hour's violations are
-    stored under the report folder by window.
+    The hourly runs are one grouped computation.  The report folder gets every hour's
+    captures with its violations; an hour without any has one row without a check.
     """
     parsed = parsed_requests(spark, tables_dir).withColumn(
         "window_start", F.date_trunc("hour", F.col("inference_ts")))
     found = MO.violations(parsed, baseline_profile(spark, tables_dir), FEATURES, ["window_start"],
                           min_drift_rows=ALERT_MIN_ROWS)
-    found.write.mode("overwrite").partitionBy("window_start").parquet(path or fresh_folder(spark, "monitor"))
     hours = parsed.groupBy("window_start").agg(F.count("*").alias("captures"))
-    counts = found.groupBy("window_start").agg(F.count("*").alias("violations"),
-                                               F.count_if(F.col("check") == "drift").alias("drift_violations"))
-    runs = hours.join(counts, "window_start", "left").fillna(0, ["violations", "drift_violations"])
+    path = path or fresh_folder(spark, "monitor")
+    hours.join(found, "window_start", "left").write.mode("overwrite").parquet(path)
+    runs = spark.read.parquet(path).groupBy("window_start", "captures").agg(
+        F.count("check").alias("violations"), F.count_if(F.col("check") == "drift").alias("drift_violations"))
     latest = F.max("window_start").over(Window.partitionBy())
     return runs.select("window_start", "captures", "violations", "drift_violations",
                        (F.col("drift_violations") > 0).alias("retrain"),

@@ -28,6 +28,11 @@ def describe_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.describe(curated(spark, tables_dir), ["cycle", LABEL], by=["filename"])
 
 
+def describe_columns_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary of every column for training and validation engines apart."""
+    return P.describe(RD.split_by_unit(curated(spark, tables_dir)), NUMERIC_COLUMNS, by=["split"])
+
+
 def validation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = RD.split_by_unit(curated(spark, tables_dir))
     return split.where(F.col("split") == "validation").drop("split")

@@ -13,23 +13,23 @@ from turbolife.session import fresh_folder
 from turbolife.sources import published as PB
 
 
-def publish(spark: SparkSession, tables_dir: str, path: str, hour: str) -> None:
-    PB.write_published(PB.published_rows(curated(spark, tables_dir), hour), path)
+def publish(spark: SparkSession, tables_dir: str, path: str, *hours: str) -> None:
+    """Write the readings of the given hours and bring the registered table up to date."""
+    PB.write_published(PB.published_rows(curated(spark, tables_dir), *hours), path)
+    PB.register_published(spark, path, "turbolife_" + path.rstrip("/").rsplit("/", 1)[-1].rsplit("-", 1)[-1], "train_validate")
 
 
 def publish_training_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Publish hour '08' readings, register the table, and return the published rows."""
     path = path or fresh_folder(spark, "published")
     publish(spark, tables_dir, path, "08")
-    PB.register_published(spark, path, "turbolife_" + path.rsplit("-", 1)[-1], "train_validate")
     return PB.read_published(spark, path)
 
 
 def append_training_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Publish hour '08', then append hour '19'; the table after the append."""
+    """The published table with hour '19' added to hour '08', both from one pass over the readings."""
     path = path or fresh_folder(spark, "published")
-    publish(spark, tables_dir, path, "08")
-    publish(spark, tables_dir, path, "19")
+    publish(spark, tables_dir, path, "08", "19")
     return PB.read_published(spark, path)
 
 

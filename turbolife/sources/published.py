@@ -17,9 +17,9 @@ from turbolife.schema import BASELINE_SCHEMA, PARTITION_COLS, PUBLISHED_COLUMNS,
 PUBLISH_PARTITIONS = ["split"] + PARTITION_COLS
 
 
-def published_rows(curated: DataFrame, hour: str) -> DataFrame:
-    """Rows of one arrival hour (every day): label, inputs, split and folders."""
-    rows = split_by_unit(curated.where(F.col("hour") == F.lit(hour)))
+def published_rows(curated: DataFrame, *hours: str) -> DataFrame:
+    """Rows of the given arrival hours (every day): label, inputs, split and folders."""
+    rows = split_by_unit(curated.where(F.col("hour").isin(*hours)))
     return rows.select(*PUBLISHED_COLUMNS, "split", *PARTITION_COLS)
 
 

@@ -13,7 +13,7 @@ input is quarantined with a reason instead of being half-parsed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -87,19 +87,19 @@ def classify_records(records: DataFrame, text_col: str = "data") -> DataFrame:
     return records.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
 
 
-def parse_delivery_records(records: DataFrame) -> DataFrame:
+def parse_delivery_records(records: DataFrame, keep: Sequence[str] = ("record_id", "arrival_ts")) -> DataFrame:
     """Valid ingest-stream records as typed readings, repeats included.
 
-    Output: record_id, arrival_ts, filename (first token, case kept), unit,
+    Output: the ``keep`` columns, filename (first token, case kept), unit,
     cycle, settings and sensors.  Validity is one anchored pattern match;
     only matching records are parsed.
     """
     body = strip_trailing(F.col("data"))
     valid = records.where(_valid_record(body))
-    parsed = valid.select("record_id", "arrival_ts",
+    parsed = valid.select(*keep,
                           F.substring_index(body, " ", 1).alias("filename"),
                           _values(F.regexp_replace(body, "^[^ ]+ ", "")).alias("_v"))
-    return parsed.select("record_id", "arrival_ts", "filename", "_v.*")
+    return parsed.select(*keep, "filename", "_v.*")
 
 
 def reject_malformed_records(records: DataFrame) -> DataFrame:
