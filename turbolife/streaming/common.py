@@ -12,16 +12,17 @@ TRIGGER_INTERVAL = "60 seconds"
 MAX_BYTES_PER_TRIGGER = 5 * 1024 * 1024
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: str, max_files: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, schema: str, max_files: int | None = None,
+                whole: bool = False) -> DataFrame:
     """A Parquet file stream of at most about 5 MB per micro-batch.
 
     ``max_files`` bounds the files per micro-batch instead (Spark accepts
-    only one of the two limits).
+    only one of the two limits).  With ``whole`` a micro-batch takes every waiting file.
     """
     reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    else:
+    elif not whole:
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     return reader.parquet(source_dir)
 

@@ -38,12 +38,17 @@ def window_counts(captures: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def monitor_stream(spark: SparkSession, source_dir: str, profile: DataFrame, out_dir: str,
-                   checkpoint_dir: str, available_now: bool = True, max_files: int | None = None) -> None:
-    """Run the windowed counts; ``profile`` is written once and read as a small table."""
+                   checkpoint_dir: str, available_now: bool = True, max_files: int | None = None,
+                   whole: bool = False) -> None:
+    """Run the windowed counts; ``profile`` is written once and read as a small table.
+
+    Files written in parallel are finished in any order.  ``whole`` takes all that wait as one
+    micro-batch, so that none of them moves the watermark past the others.
+    """
     profile_path = f"{out_dir}/_profile"
     profile.select("feature", "edges", "edge_cdf").write.mode("overwrite").parquet(profile_path)
     static = spark.read.parquet(profile_path)
-    counts = window_counts(read_stream(spark, source_dir, CAPTURE_SCHEMA, max_files), static)
+    counts = window_counts(read_stream(spark, source_dir, CAPTURE_SCHEMA, max_files, whole), static)
     flat = counts.select(F.col("w.start").alias("window_start"), "*").drop("w")
     run(flat.writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: write_batch(df, f"{out_dir}/windows", bid))
