@@ -93,10 +93,10 @@ def secret_spans(text: Column) -> tuple[Column, Column]:
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Adds ``known`` and ``random``: arrays of (start, kind, end), with ``kind`` an index into ``KINDS``.
 
-    ``random`` leaves out strings that overlap a known secret.  Other columns pass through.
+    ``random`` leaves out strings that lie whole inside a known secret.  Other columns pass through.
     """
     known, random = secret_spans(F.col("text"))
-    apart = F.filter("random", lambda r: ~F.exists("known", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+    apart = F.filter("random", lambda r: ~F.exists("known", lambda s: (s["start"] <= r["start"]) & (r["end"] <= s["end"])))
     names = [F.col(f"`{c}`") for c in docs.columns if c not in ("known", "random")]
     return docs.select(*names, known.alias("known"), random.alias("random")).withColumn("random", apart)
 
