@@ -22,13 +22,18 @@ PATTERNS = {
     "access": (r"()(AKIA[A-Z0-9]+)", 20),
     "hex": (r"()([0-9a-f]{24,})", 24),
 }
-# Strings that the entropy window is run over, and those that are never secrets:
-# words and slugs without digits, numbers and dates, one word with a number.
-CANDIDATE = r"()([A-Za-z0-9+/_=-]{24,})"
-ALLOWED = r"^([A-Za-z/_=+-]+|[0-9/_=+-]+|[A-Za-z]+[/_=-]*[0-9]{1,4})$"
 WINDOW = 20
+# Strings that the entropy window is run over.
+CANDIDATE = rf"()([A-Za-z0-9+/_=-]{{{WINDOW},}})"
+# Those that are never secrets: numbers and dates, words and slugs without digits, one word with a number.
+# Words have no long run of consonants (sounds written with several letters count once), and
+# at most two short parts in a row where capitals join them, as in getItemByIdFromList.
+ALLOWED = (r"^(?:[0-9/_=+-]+$|(?=[A-Za-z/_=+-]+$|[A-Za-z]+[/_=-]*[0-9]{1,4}$)"
+           r"(?!.*(?:(?>sch|[cpst]h|ck|pf|st|t[sz]|[b-df-hj-np-tv-xz]){5}|[B-DF-HJ-NP-TV-XZ]{6}))"
+           r"(?:[/_=+-]++|[A-Z]?[a-z]{3,}+(?:(?:[A-Z][a-z]{0,2}){1,2}(?=[A-Z][a-z]{3}))?"
+           r"|[A-Z]++(?![a-z])|[A-Z]+(?=[A-Z][a-z]{3})|(?<![A-Za-z])[A-Za-z][a-z]?(?![a-z]))++[0-9]*$)")
 # Bits per character from which a window counts as random, for each character class.
-HEX_BITS, MIXED_BITS = 3.0, 3.7
+HEX_BITS, LETTER_BITS, MIXED_BITS = 3.0, 3.5, 3.7
 KINDS = (*PATTERNS, "entropy")
 
 # The first marks where matches begin and end; texts that hold it get the second in its place.
@@ -78,7 +83,8 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
 
 def _is_random(value: Column) -> Column:
     """Long enough, not on the allow-list, and above the threshold of its character class."""
-    bits = F.when(value.rlike("^([0-9a-f-]+|[0-9A-F-]+)$"), HEX_BITS).otherwise(MIXED_BITS)
+    bits = F.when(value.rlike("^([0-9a-f-]+|[0-9A-F-]+)$"), HEX_BITS) \
+        .when(~value.rlike("[0-9]"), LETTER_BITS).otherwise(MIXED_BITS)
     return F.when((F.length(value) >= WINDOW) & ~value.rlike(ALLOWED), window_entropy(value) >= bits).otherwise(False)
 
 
