@@ -5,7 +5,8 @@ neighbouring words.  Every training document is read in overlapping passages,
 long enough to hold any item whole, and each passage queries the index with
 block-max WAND.  Scores are shares of the score that the item itself would get,
 so one threshold serves all items.  Every item above it is then compared with
-the passage: enough of its question and of its answer must occur there.
+the passage: enough of its question and of its answer must occur there.  An answer
+of one word must follow the question's last word or stand close to the question.
 
 Null and empty documents and items match nothing; items of one word have no
 pair and are left out.  Rows are handled singly, so repeated ids give one row
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 MIN_SCORE = 0.5
 # Shares of the question's and the answer's word pairs that must occur in the passage.
 MIN_QUESTION, MIN_ANSWER = 0.6, 0.6
+# Words that may lie between a question and an answer of one word.
+NEAR_WORDS = 12
 # Items indexed and broadcast at a time; larger benchmarks take several passes.
 INDEX_ITEMS = 20_000
 BLOCK = 32
@@ -51,16 +54,33 @@ def split_item(text: str) -> tuple[str, str]:
     return (text[:cut[-1]], text[cut[-1]:]) if cut else (text, "")
 
 
+def word_near_question(words: list[bytes], word: bytes, question: set[tuple[bytes, bytes]], length: int,
+                       min_question: float) -> bool:
+    """Whether ``word`` stands close before or after the question, and not as a part of it.
+
+    ``question`` has the word pairs of a question of ``length`` words.
+    """
+    reach = length + NEAR_WORDS
+    for at in (k for k, w in enumerate(words) if w == word):
+        if question.isdisjoint(_pairs(words[max(at - 1, 0):at + 2])):
+            sides = _pairs(words[max(at - reach, 0):at]), _pairs(words[at + 1:at + 1 + reach])
+            if max(len(question & side) for side in sides) >= min_question * len(question):
+                return True
+    return False
+
+
 class ItemIndex:
     """BM25 postings of the items, in blocks with their largest impact."""
 
     def __init__(self, items: list[tuple[int, str, str]]):
-        self.items, lists = [], []
+        self.items, self.single, lists = [], [], []
         for name, question, answer in items:
             question, answer = words_of(question), words_of(answer)
             terms = Counter(zip(question + answer, (question + answer)[1:]))
             if terms:
                 self.items.append((name, _pairs(question), _pairs(answer), len(question) + len(answer)))
+                # For answers of one word: the word, and the pair that joins it to the question.
+                self.single.append((answer[0], (question[-1], answer[0])) if len(answer) == 1 else None)
                 lists.append(terms)
         self.longest = max((item[3] for item in self.items), default=0)
         spread = Counter(t for terms in lists for t in terms)
@@ -141,13 +161,17 @@ class ItemIndex:
         lo, hi = np.searchsorted(at, starts), np.searchsorted(at, starts + 2 * step)
         best: dict[int, tuple[float, float, float]] = {}
         # A passage whose terms cannot reach the threshold together needs no search.
-        for a, b in zip(*(x[bound[hi] - bound[lo] >= min_score - 1e-9] for x in (lo, hi))):
+        for a, b, start in zip(*(x[bound[hi] - bound[lo] >= min_score - 1e-9] for x in (lo, hi, starts))):
             terms = [self.by_key[r] for r in np.unique(row[a:b])]
             held = set(terms)
             for item, score in self.search(terms, min_score):
-                name, question, answer, _ = self.items[item]
+                name, question, answer, length = self.items[item]
                 q = len(question & held) / len(question) if question else 1.0
                 r = len(answer & held) / len(answer) if answer else 1.0
+                if self.single[item]:
+                    word, joint = self.single[item]
+                    near = words[max(start - length - NEAR_WORDS, 0):start + 2 * step + length + NEAR_WORDS]
+                    r = float(joint in held - question or word_near_question(near, word, question, length - 1, min_question))
                 if q >= min_question and r >= min_answer and (score, q, r) > best.get(name, (0.0, 0.0, 0.0)):
                     best[name] = (score, q, r)
         return best
