@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -69,10 +70,23 @@ def word_near_question(words: list[bytes], word: bytes, question: set[tuple[byte
     return False
 
 
+class Totals(NamedTuple):
+    """Facts of a whole benchmark that scores and passages depend on."""
+
+    items: int
+    mean: float
+    longest: int
+    # Word pair: number of items that hold it.
+    spread: dict[tuple[bytes, bytes], int]
+
+
 class ItemIndex:
-    """BM25 postings of the items, in blocks with their largest impact."""
+    """BM25 postings of the items, in blocks with their largest impact.
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    ``totals`` are those of the whole benchmark when ``items`` are a part of it.
+    """
+
+    def __init__(self, items: list[tuple[int, str, str]], totals: Totals | None = None):
         self.items, self.single, lists = [], [], []
         for name, question, answer in items:
             question, answer = words_of(question), words_of(answer)
@@ -82,13 +96,13 @@ class ItemIndex:
                 # For answers of one word: the word, and the pair that joins it to the question.
                 self.single.append((answer[0], (question[-1], answer[0])) if len(answer) == 1 else None)
                 lists.append(terms)
-        self.longest = max((item[3] for item in self.items), default=0)
-        spread = Counter(t for terms in lists for t in terms)
-        mean = sum(item[3] for item in self.items) / max(len(lists), 1)
+        count, mean, self.longest, spread = totals or Totals(
+            len(lists), sum(item[3] for item in self.items) / max(len(lists), 1),
+            max((item[3] for item in self.items), default=0), Counter(t for terms in lists for t in terms))
         postings: dict[tuple[bytes, bytes], list[tuple[int, float]]] = {}
         for i, terms in enumerate(lists):
             length = K1 * (1 - B + B * self.items[i][3] / mean)
-            impact = {t: np.log1p((len(lists) - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1) / (n + length)
+            impact = {t: np.log1p((count - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1) / (n + length)
                       for t, n in terms.items()}
             whole = sum(impact.values())
             for t, x in impact.items():
@@ -177,23 +191,55 @@ class ItemIndex:
         return best
 
 
+def _parts(texts: tuple[str | None, ...]) -> tuple[str, str]:
+    """Question and answer from a row's question and answer, or from its one text."""
+    return (texts[0] or "", texts[1] or "") if len(texts) == 2 else split_item(texts[0] or "")
+
+
+def _benchmark_terms(items: DataFrame) -> DataFrame:
+    """For each item of two words or more: a row with its length, and one for each of its word pairs."""
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for _, *texts, part in zip(*(c.to_pylist() for c in batch.columns)):
+                words = [w for text in _parts(texts) for w in words_of(text)]
+                if len(words) > 1:
+                    rows += [(part, len(words), None), *((part, None, b" ".join(pair)) for pair in _pairs(words))]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
+                    ["part", "length", "pair"])
+
+    return items.mapInArrow(terms, "part bigint, length bigint, pair binary")
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
                        min_question: float = MIN_QUESTION, min_answer: float = MIN_ANSWER) -> DataFrame:
     """Documents that contain items: doc_id, item_id, score, question_overlap, answer_overlap.
 
     ``items`` has item_id and text, or question and answer in place of text.  Its
-    index is broadcast in blocks of ``INDEX_ITEMS`` items; documents are scanned
-    where they lie, without a shuffle.
+    index is broadcast in blocks of ``INDEX_ITEMS`` items, all scored by the totals of the
+    whole benchmark; documents are scanned where they lie, without a shuffle.
     """
     spark = docs.sparkSession
     split = "question" in items.columns and "answer" in items.columns
     items = items.select("item_id", *(["question", "answer"] if split else ["text"])).where("item_id is not null")
     passes = -(-items.count() // INDEX_ITEMS) or 1
-    results = None
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(passes)))
+    if passes > 1:
+        terms = _benchmark_terms(items)
+        count, mean, longest = terms.where("length is not null").agg(
+            F.count("*"), F.coalesce(F.avg("length"), F.lit(0.0)), F.coalesce(F.max("length"), F.lit(0))).first()
+        spread = (terms.where("pair is not null").groupBy("pair")
+                  .agg(F.count("*").alias("n"), F.collect_set("part").alias("parts")).persist())
+    results, totals = None, None
     for k in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id").collect()
-        index = spark.sparkContext.broadcast(ItemIndex(
-            [(r[0], r[1] or "", r[2] or "") if split else (r[0], *split_item(r[1] or "")) for r in own]))
+        own = items.where(F.col("part") == k).drop("part").orderBy("item_id").collect()
+        if passes > 1:
+            held = spread.where(F.array_contains("parts", F.lit(k).cast("bigint"))).select("pair", "n").collect()
+            totals = Totals(count, mean, longest, {tuple(bytes(r.pair).split(b" ")): r.n for r in held})
+        index = spark.sparkContext.broadcast(ItemIndex([(r[0], *_parts(r[1:])) for r in own], totals))
 
         def scan(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -205,6 +251,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, min_score: float = MIN
         found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
             scan, "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double")
         results = found if results is None else results.unionByName(found)
+    if passes > 1:
+        spread.unpersist()
     return results
 
 
