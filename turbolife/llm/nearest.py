@@ -182,12 +182,17 @@ def _closest(k: int):
         if rows.num_rows and queries.num_rows:
             ids, x = np.asarray(rows.column("vec_id")), _matrix(rows.column("embedding"))
             names, q = np.asarray(queries.column("vec_id")), _matrix(queries.column("embedding"))
+            # Copies of an id lie together, so that each id counts once towards the nearest.
+            order = np.argsort(ids, kind="stable")
+            ids, x = ids[order], x[order]
+            firsts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
             norms = (x * x).sum(1)
             for at in range(0, len(q), 64):
                 rough = norms - 2 * q[at:at + 64] @ x.T
                 for name, own, d in zip(names[at:at + 64], q[at:at + 64], rough):
                     d[ids == name] = np.inf
-                    last = np.partition(d, k - 1)[k - 1] if len(d) > k else np.inf
+                    each = d if len(firsts) == len(d) else np.minimum.reduceat(d, firsts)
+                    last = np.partition(each, k - 1)[k - 1] if len(each) > k else np.inf
                     # Rounding may swap near ties, so a margin is ranked by the exact distance.
                     near = np.flatnonzero((d <= last + 1e-9 * (1 + abs(own @ own))) & (d < np.inf))
                     exact = np.sqrt(((x[near] - own) ** 2).sum(1))
