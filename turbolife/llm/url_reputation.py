@@ -24,6 +24,21 @@ PRIOR_PAGES = 20.0
 # Standard deviations below the posterior mean, and the bad share from which a page is blocked.
 BOUND_DEVIATIONS, BLOCK_SHARE = 1.0, 0.5
 
+# Suffixes of two labels below which anyone can register a name or open a site.
+_SECOND_LEVEL = {
+    "ac co gov ltd me net nhs org plc police sch": "uk", "asn com edu gov id net org": "au",
+    "ac co geek gen govt iwi maori net org school": "nz", "ac co gov net org web": "za",
+    "ac ad co ed go gr lg ne or": "jp", "ac co go ne or pe re": "kr", "ac co edu firm gen gov ind net org res": "in",
+    "ac com edu gov net org": "cn", "com edu gov idv net org": "hk tw", "com edu gov net org per": "sg",
+    "ac co gov muni net org": "il", "ac co go in net or": "th", "ac co go net or sch web": "id",
+    "ac co go ne or": "ke tz ug", "com edu gob net org": "ar mx pe ve", "art blog com edu gov net org": "br",
+    "com edu gov net org": "bd co cy eg gh gr lb my ng np ph pk pl pt sa tr ua vn", "com edu gob nom org": "es",
+    "ac co gv or": "at", "asso com gouv": "fr",
+    "blogspot tumblr wordpress herokuapp appspot": "com", "github gitlab": "io", "netlify vercel": "app",
+    "pages workers": "dev",
+}
+PUBLIC_SUFFIXES = sorted(f"{a}.{b}" for names, tops in _SECOND_LEVEL.items() for a in names.split() for b in tops.split())
+
 
 def url_host(url: Column) -> Column:
     """Lower-case host: what follows the first ``://``; empty without one."""
@@ -50,11 +65,15 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 
 
 def _suffix(host: Column) -> Column:
-    return F.substring_index(host, ".", -1)
+    """Public suffix: the last label, or two where names are registered below both."""
+    two = F.substring_index(host, ".", -2)
+    return F.when(two.isin(*PUBLIC_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
 
 
 def _domain(host: Column) -> Column:
-    return F.substring_index(host, ".", -2)
+    """Registered domain: the public suffix and one label more."""
+    two = F.substring_index(host, ".", -2)
+    return F.when(two.isin(*PUBLIC_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
 
 
 def host_reputation(outcomes: DataFrame, prior_pages: float = PRIOR_PAGES,
