@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turbolife.llm import (decontamination, licenses, nearest, ngram_join, packing, quality, secret_scan, sharding,
-                           token_files, url_reputation)
+from turbolife.llm import (collocations, decontamination, licenses, manifest, nearest, ngram_join, packing, quality,
+                           secret_scan, sharding, token_files, toxicity, url_reputation)
+from turbolife.llm.columns import ascii_lower
 from turbolife.session import fresh_folder, read_table
 
 SEQUENCE_TOKENS = 2048
@@ -27,9 +28,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_checksum(doc_id: Column) -> Column:
+    """Checksum of an id's decimal digits."""
+    return F.crc32(doc_id.cast("string").cast("binary"))
+
+
 def held_out(doc_id: Column) -> Column:
     """Documents whose labels are never learned from: a third, by a checksum of the id."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    return F.coalesce(id_checksum(doc_id) % 3 == 1, F.lit(False))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +114,30 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; the labels of a fifth are held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    apart = F.coalesce(id_checksum(F.col("doc_id")) % 5 == 0, F.lit(False))
+    model = toxicity.train_toxicity(docs, read_table(spark, tables_dir, "labels").where(~apart))
+    return toxicity.score_toxicity(docs, model).select("doc_id", apart.alias("held_out"), "score",
+                                                       (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def verified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all documents, and whether a copy with some texts in lower case still matches it."""
+    docs = read_table(spark, tables_dir, "documents")
+    leaf = manifest.leaf_digest("doc_id", "source", "lang", "n_chars", "text")
+    changed = manifest.leaf_digest("doc_id", "source", "lang", "n_chars", ascii_lower(F.col("text")))
+    rows = docs.select("doc_id", "source", leaf.alias("leaf"),
+                       F.when(id_checksum(F.col("doc_id")) % 5 == 0, changed).otherwise(leaf).alias("copy"))
+    proved = manifest.build_manifest(rows)
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.sibling_digest("siblings").alias("proof_sha256"),
+                         manifest.fold("copy", "siblings").alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"), top=2000)
