@@ -4,8 +4,9 @@ The test items form a BM25 inverted index whose terms are pairs of
 neighbouring words.  Every training document is read in overlapping passages,
 long enough to hold any item whole, and each passage queries the index with
 block-max WAND.  Scores are shares of the score that the item itself would get,
-so one threshold serves all items.  Every item above it is then compared with
-the passage: enough of its question and of its answer must occur there.  An answer
+so one threshold serves all items.  Every item above it is then looked for in stretches
+twice its own length, so other items have no say in it: one of them must reach the
+threshold, and hold enough of its question and of its answer.  An answer
 of one word must follow the question's last word or stand close to the question.
 
 Null and empty documents and items match nothing; items of one word have no
@@ -87,7 +88,7 @@ class ItemIndex:
     """
 
     def __init__(self, items: list[tuple[int, str, str]], totals: Totals | None = None):
-        self.items, self.single, lists = [], [], []
+        self.items, self.single, self.impacts, lists = [], [], [], []
         for name, question, answer in items:
             question, answer = words_of(question), words_of(answer)
             terms = Counter(zip(question + answer, (question + answer)[1:]))
@@ -105,8 +106,9 @@ class ItemIndex:
             impact = {t: np.log1p((count - spread[t] + 0.5) / (spread[t] + 0.5)) * n * (K1 + 1) / (n + length)
                       for t, n in terms.items()}
             whole = sum(impact.values())
-            for t, x in impact.items():
-                postings.setdefault(t, []).append((i, x / whole))
+            self.impacts.append({t: x / whole for t, x in impact.items()})
+            for t, x in self.impacts[i].items():
+                postings.setdefault(t, []).append((i, x))
         # Term: (items, impacts, largest impact, last item and largest impact of each block).
         self.terms = {t: ([i for i, _ in p], [x for _, x in p], max(x for _, x in p),
                           [(p[min(k + BLOCK, len(p)) - 1][0], max(x for _, x in p[k:k + BLOCK]))
@@ -171,24 +173,41 @@ class ItemIndex:
             return {}
         row, step = row[at], self.longest
         bound = np.concatenate([[0.0], np.cumsum(self.bounds[row])])
-        starts = np.unique(np.concatenate([at // step, np.maximum(at // step - 1, 0)])) * step
-        lo, hi = np.searchsorted(at, starts), np.searchsorted(at, starts + 2 * step)
+        # Passages of three steps hold every stretch of two item lengths whole.
+        starts = np.unique(np.maximum(at // step - np.arange(3)[:, None], 0)) * step
+        lo, hi = np.searchsorted(at, starts), np.searchsorted(at, starts + 3 * step)
         best: dict[int, tuple[float, float, float]] = {}
         # A passage whose terms cannot reach the threshold together needs no search.
-        for a, b, start in zip(*(x[bound[hi] - bound[lo] >= min_score - 1e-9] for x in (lo, hi, starts))):
+        for a, b in zip(*(x[bound[hi] - bound[lo] >= min_score - 1e-9] for x in (lo, hi))):
             terms = [self.by_key[r] for r in np.unique(row[a:b])]
-            held = set(terms)
-            for item, score in self.search(terms, min_score):
-                name, question, answer, length = self.items[item]
-                q = len(question & held) / len(question) if question else 1.0
+            for item, _ in self.search(terms, min_score):
+                name = self.items[item][0]
+                for found in self._stretches(item, words, at[a:b], row[a:b], min_score, min_question):
+                    if found[1] >= min_question and found[2] >= min_answer and found > best.get(name, (0.0, 0.0, 0.0)):
+                        best[name] = found
+        return best
+
+    def _stretches(self, item: int, words: list[bytes], at: np.ndarray, row: np.ndarray, min_score: float,
+                   min_question: float) -> Iterator[tuple[float, float, float]]:
+        """(score, question overlap, answer overlap) of stretches of twice an item's length that
+        reach ``min_score``; its terms are looked up among those at the places ``at``."""
+        _, question, answer, length = self.items[item]
+        impacts = self.impacts[item]
+        hits = [(p, self.by_key[r]) for p, r in zip(at.tolist(), row.tolist()) if self.by_key[r] in impacts]
+        stretches: dict[int, set[tuple[bytes, bytes]]] = {}
+        for p, term in hits:
+            for k in {p // length, max(p // length - 1, 0)}:
+                stretches.setdefault(k, set()).add(term)
+        for k, held in stretches.items():
+            score = sum(impacts[t] for t in held)
+            if score >= min_score - 1e-12:
                 r = len(answer & held) / len(answer) if answer else 1.0
                 if self.single[item]:
                     word, joint = self.single[item]
-                    near = words[max(start - length - NEAR_WORDS, 0):start + 2 * step + length + NEAR_WORDS]
+                    reach = length + NEAR_WORDS
+                    near = words[max(k * length - reach, 0):(k + 2) * length + reach]
                     r = float(joint in held - question or word_near_question(near, word, question, length - 1, min_question))
-                if q >= min_question and r >= min_answer and (score, q, r) > best.get(name, (0.0, 0.0, 0.0)):
-                    best[name] = (score, q, r)
-        return best
+                yield score, len(question & held) / len(question) if question else 1.0, r
 
 
 def _parts(texts: tuple[str | None, ...]) -> tuple[str, str]:
