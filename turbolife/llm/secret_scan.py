@@ -23,6 +23,8 @@ PATTERNS = {
     "hex": (r"()([0-9a-f]{24,})", 24),
 }
 WINDOW = 20
+# Windows that are measured together.
+STRETCH = 128
 # Strings that the entropy window is run over.
 CANDIDATE = rf"()([A-Za-z0-9+/_=-]{{{WINDOW},}})"
 # Those that are never secrets: numbers and dates, words and slugs without digits, one word with a number.
@@ -62,23 +64,32 @@ def _spans(text: Column, pattern: str, kind: int, keep) -> Column:
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """Largest Shannon entropy, in bits per character, of any ``window`` characters in a row."""
+    # Long strings are cut where windows begin, so the time grows in proportion to their length.
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{1,{STRETCH + window - 1}}})).{{1,{STRETCH}}}"), F.lit(1))
+    return F.coalesce(F.array_max(F.transform(pieces, lambda piece: _piece_entropy(piece, window))), F.lit(0.0))
+
+
+def _piece_entropy(piece: Column, window: int) -> Column:
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
 
-    def step(a: Column, i: Column) -> Column:
-        enters = F.ascii(F.substring(value, i, F.lit(1))) % 128
-        leaves = F.when(i > window, F.ascii(F.substring(value, i - window, F.lit(1))) % 128).otherwise(-1)
+    def step(a: Column, x: Column) -> Column:
+        enters, leaves = x["enters"], x["leaves"]
         more, less = F.element_at(a["counts"], enters + 1), F.element_at(a["counts"], F.greatest(leaves, F.lit(0)) + 1)
         change = F.when(leaves == enters, 0.0).otherwise(
             weight(more + 1) - weight(more) + F.when(leaves >= 0, weight(less - 1) - weight(less)).otherwise(0.0))
         total = a["total"] + change
         counts = F.transform(a["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int"))
         bits = F.log2(F.lit(float(window))) - total / window
-        return F.struct(counts.alias("counts"), total.alias("total"),
-                        F.when(i >= window, F.greatest(a["best"], bits)).otherwise(a["best"]).alias("best"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda a: a["best"])
+        return F.struct(counts.alias("counts"), total.alias("total"), (a["i"] + 1).alias("i"),
+                        F.when(a["i"] >= window, F.greatest(a["best"], bits)).otherwise(a["best"]).alias("best"))
+
+    codes = F.transform(F.split(piece, ""), lambda c: F.ascii(c) % 128)
+    leaving = F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), F.lit(1), F.size(codes))
+    moves = F.arrays_zip(codes.alias("enters"), leaving.alias("leaves"))
+    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(1).alias("i"),
+                     F.lit(0.0).alias("best"))
+    return F.aggregate(moves.cast("array<struct<enters:int,leaves:int>>"), start, step, lambda a: a["best"])
 
 
 def _is_random(value: Column) -> Column:
