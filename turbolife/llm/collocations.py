@@ -15,6 +15,7 @@ words; rows are counted as often as they occur.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from turbolife.session import fresh_folder, join_small
 
 DEPTH, MIN_COUNT = 5, 100
 # Bytes of text read at a time, up to the next mark that ends a piece.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Suffixes sorted together, and suffixes of the same two leading words that one task may hold.
 SORT_ROWS, CROWDED_ROWS = 2_000_000, 1_000_000
 # Word pairs are counted by a hash of 30 bits; the frequent ones are sent out as one bit each.
@@ -41,6 +42,7 @@ _BASE = 0x100000001B3
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+@lru_cache(maxsize=2)
 def _powers(base: int, n: int) -> np.ndarray:
     """base ** 0 to base ** n, modulo 2 ** 64."""
     out = np.full(n + 1, base, np.uint64)
@@ -72,8 +74,10 @@ class Words:
     def pair_keys(self, language: str) -> np.ndarray:
         """A hash of each word, its successor and the language."""
         n = len(self.raw)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((self.raw + np.uint64(1)) * _powers(_BASE, n)[:n], dtype=np.uint64)])
-        own = (sums[self.ends] - sums[self.starts]) * _powers(_INVERSE, n)[self.starts]
+        longest = max(n, SLICE_BYTES)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum((self.raw + np.uint64(1)) * _powers(_BASE, longest)[:n], out=sums[1:])
+        own = (sums[self.ends] - sums[self.starts]) * _powers(_INVERSE, longest)[self.starts]
         own = (own ^ (own >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
         seed = np.uint64(int.from_bytes(language.encode()[:7], "little"))
         both = (own ^ (own >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9) + np.append(own[1:], own[:1])[:len(own)] + seed
@@ -134,8 +138,9 @@ def _frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
     rows = pairs.groupBy(F.floor(slot / 32).cast("int").alias("at")) \
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 32).cast("int"))).alias("bits")).collect()
     bits = np.zeros(FILTER_WORDS, np.uint32)
-    bits[[r.at for r in rows]] = [r.bits for r in rows]
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool) if rows else np.zeros(FILTER_WORDS * 32, bool)
+    for r in rows:
+        bits[r.at] = r.bits
+    return bits
 
 
 def count_phrases(words: np.ndarray, weights: np.ndarray, min_count: int) -> list[tuple[int, int, int]]:
@@ -176,7 +181,8 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, depth: int = DEPT
         """The distinct suffixes of two words or more, and all single words, with their counts."""
         for batch in batches:
             for language, words in _stretches(batch):
-                goes_on = words.joined & frequent.value[words.pair_keys(language) % len(frequent.value)]
+                slot = words.pair_keys(language) % (FILTER_WORDS * 32)
+                goes_on = words.joined & (frequent.value[slot >> 5] >> (slot & 31).astype(np.uint32) & 1).astype(bool)
                 reach = np.zeros(len(goes_on) + depth, np.int64)
                 for _ in range(depth - 1):
                     reach[:len(goes_on)] = np.where(goes_on, reach[1:len(goes_on) + 1] + 1, 0)
