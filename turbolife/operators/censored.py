@@ -7,7 +7,7 @@ cycles after its last reading.  Labels are ``max_cycles - cycle`` with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turbolife.schema import ENGINE_KEY, FEATURES, LINE_VALUES
@@ -51,3 +51,22 @@ def label_censored(readings: DataFrame, truth: DataFrame) -> DataFrame:
     labelled = join_small(readings, life, ENGINE_KEY)
     return labelled.select(*ENGINE_KEY, *FEATURES,
                            (F.col("max_cycles") - F.col("cycle")).alias("RUL"))
+
+
+def survival_curve(failed: DataFrame, running: DataFrame) -> DataFrame:
+    """Share of engines still running after each cycle at which one fails (Kaplan-Meier estimate).
+
+    Both tables have filename and last_cycle: ``failed`` engines failed then, ``running`` ones were
+    last seen then.  Output, per fleet and failure cycle: at_risk (engines that got there), failures,
+    survival.
+    """
+    fleet = F.regexp_replace("filename", "^(train|test)_", "").alias("fleet")
+    ends = (failed.select(fleet, F.col("last_cycle").alias("cycle"), F.lit(1).alias("failed"))
+            .unionByName(running.select(fleet, F.col("last_cycle").alias("cycle"), F.lit(0).alias("failed")))
+            .groupBy("fleet", "cycle").agg(F.count("*").alias("ended"), F.sum("failed").alias("failures")))
+    # One row for each fleet and cycle at which an engine ends, however many engines there are.
+    onwards = Window.partitionBy("fleet").orderBy(F.desc("cycle")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("fleet").orderBy("cycle").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ends.withColumn("at_risk", F.sum("ended").over(onwards)).where("failures > 0")
+            .withColumn("survival", F.product(1 - F.col("failures") / F.col("at_risk")).over(so_far))
+            .select("fleet", "cycle", "at_risk", "failures", "survival"))

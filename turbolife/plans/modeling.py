@@ -8,6 +8,7 @@ distributed way and saved under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -18,10 +19,10 @@ from turbolife.functions.numeric import ceil_cycles, inverse_log_target, log_tar
 from turbolife.operators import evaluation as EV
 from turbolife.operators import readings as RD
 from turbolife.operators.smoothing import ewma
-from turbolife.plans.curation import curated
+from turbolife.plans.curation import curated, readings
 from turbolife.plans.testset import label_censored
 from turbolife.schema import ENGINE_KEY, EWMA_FEATURES, FEATURES, LABEL, READING_KEY
-from turbolife.session import fresh_folder
+from turbolife.session import checkpoint_root, data_mark, fresh_folder
 
 SEED = 42
 
@@ -35,7 +36,8 @@ FOREST_TREES = 40
 FOREST_DEPTH = 12
 
 
-def _complete(df: DataFrame, cols: list[str]) -> DataFrame:
+def complete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a value in every one of the columns."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
@@ -45,7 +47,7 @@ def _complete(df: DataFrame, cols: list[str]) -> DataFrame:
 def holdout(spark: SparkSession, tables_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Curated readings with ``split``, limited to rows with every input present."""
     split = RD.split_by_unit(curated(spark, tables_dir))
-    return _complete(split, FEATURES + [LABEL] + (extra or []))
+    return complete(split, FEATURES + [LABEL] + (extra or []))
 
 
 def assembler(inputs: list[str]) -> VectorAssembler:
@@ -75,37 +77,33 @@ def score(model: PipelineModel, df: DataFrame, inputs: list[str] | None = None,
     return scored.drop("features", "prediction").withColumnRenamed("_p", out)
 
 
-_FITTED: dict[tuple, str] = {}
+def fit_saved(spark: SparkSession, name: str, pipeline: Pipeline, train: DataFrame) -> tuple[PipelineModel, str]:
+    """The model of that name for these training rows, and its folder: loaded if it was saved, else fitted and saved."""
+    path = f"{checkpoint_root(spark)}/models/{name}-{data_mark(train)}"
+    try:
+        # Written last, so a model whose writing was cut off is fitted again.
+        spark.read.text(f"{path}/done").first()
+    except AnalysisException:
+        pipeline.fit(train).write().overwrite().save(f"{path}/model")
+        spark.range(1).select(F.lit(name)).write.mode("overwrite").text(f"{path}/done")
+    return PipelineModel.load(f"{path}/model"), f"{path}/model"
 
 
-def fit_saved(spark: SparkSession, key: tuple, pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit once per key and session; the model is saved under the checkpoint folder.
-
-    Later calls with the same key load the saved model, as a registry would.
-    """
-    path = _FITTED.get(key)
-    if path is not None:
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            _FITTED.pop(key, None)
-    model = pipeline.fit(train)
-    path = fresh_folder(spark, "model")
-    model.write().overwrite().save(path)
-    _FITTED[key] = path
-    return model
+def train_rows(data: DataFrame) -> DataFrame:
+    return data.where(F.col("split") == "train")
 
 
 def boosted_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    data = holdout(spark, tables_dir)
-    train = data.where(F.col("split") == "train")
-    return fit_saved(spark, ("boosted", tables_dir), boosted_pipeline(), train)
+    return fit_saved(spark, "boosted", boosted_pipeline(), train_rows(holdout(spark, tables_dir)))[0]
 
 
 def boosted_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Storage folder of the fitted boosted model (fitting it if needed)."""
-    boosted_model(spark, tables_dir)
-    return _FITTED[("boosted", tables_dir)]
+    return fit_saved(spark, "boosted", boosted_pipeline(), train_rows(holdout(spark, tables_dir)))[1]
+
+
+def forest_model(spark: SparkSession, data: DataFrame) -> tuple[PipelineModel, str]:
+    return fit_saved(spark, "forest", forest_pipeline(FEATURES), train_rows(data))
 
 
 def _validation_out(df: DataFrame) -> DataFrame:
@@ -123,8 +121,7 @@ def mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """40-tree forest on the 25 inputs; validation predictions."""
     data = holdout(spark, tables_dir)
-    model = fit_saved(spark, ("forest", tables_dir), forest_pipeline(FEATURES),
-                      data.where(F.col("split") == "train"))
+    model, _ = forest_model(spark, data)
     return _validation_out(score(model, data.where(F.col("split") == "validation")))
 
 
@@ -139,25 +136,30 @@ def forest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised impurity importance per input of the fitted forest."""
     data = holdout(spark, tables_dir)
-    model = fit_saved(spark, ("forest", tables_dir), forest_pipeline(FEATURES),
-                      data.where(F.col("split") == "train"))
+    model, _ = forest_model(spark, data)
     imp = model.stages[-1].featureImportances.toArray().tolist()
     return spark.createDataFrame(list(zip(FEATURES, [float(v) for v in imp])),
                                  "feature string, importance double")
 
 
+def with_smoothed(data: DataFrame, series: DataFrame) -> DataFrame:
+    """Rows with the smoothed sensors of their engines' whole series."""
+    return complete(data.join(ewma(series), READING_KEY), EWMA_FEATURES)
+
+
+def log_forest_model(spark: SparkSession, data: DataFrame) -> tuple[PipelineModel, str]:
+    train = train_rows(data).withColumn("_log_label", log_target(F.col(LABEL)))
+    return fit_saved(spark, "log-forest", forest_pipeline(FEATURES + EWMA_FEATURES, "_log_label"), train)
+
+
 def train_log_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest on 25 inputs + 21 smoothed sensors, trained on ln(1 + RUL).
 
     Predictions are mapped back with exp(z) - 1 and reported for both splits.
     """
-    from turbolife.plans.curation import readings
-    smooth = ewma(readings(spark, tables_dir))
-    data = _complete(holdout(spark, tables_dir).join(smooth, READING_KEY), EWMA_FEATURES)
-    data = data.withColumn("_log_label", log_target(F.col(LABEL)))
+    data = with_smoothed(holdout(spark, tables_dir), readings(spark, tables_dir))
+    model, _ = log_forest_model(spark, data)
     inputs = FEATURES + EWMA_FEATURES
-    model = fit_saved(spark, ("log_forest", tables_dir), forest_pipeline(inputs, "_log_label"),
-                      data.where(F.col("split") == "train"))
     scored = score(model, data, inputs)
     return scored.select("split", *READING_KEY, LABEL,
                          inverse_log_target(F.col("prediction")).alias("prediction"))

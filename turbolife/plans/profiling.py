@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turbolife.operators import drift as D
 from turbolife.operators import profile as P
 from turbolife.operators import readings as RD
+from turbolife.operators.regimes import normalise_by_regime
 from turbolife.operators.smoothing import ewma
 from turbolife.plans.curation import curated, readings
 from turbolife.plans.testset import label_censored
@@ -103,3 +104,8 @@ def fleet_drift_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ewma_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ewma(readings(spark, tables_dir))
+
+
+def regime_normalised_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading's sensors relative to the usual level of its operating regime."""
+    return normalise_by_regime(RD.split_by_unit(curated(spark, tables_dir)))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from turbolife.operators import censored as C
 from turbolife.operators import profile as P
+from turbolife.operators import readings as RD
 from turbolife.operators import views as V
-from turbolife.plans.curation import curated
+from turbolife.plans.curation import curated, mapped
 from turbolife.session import fresh_folder, read_table
 from turbolife.sources import records as R
 
@@ -85,3 +86,9 @@ def observed_length_distribution(spark: SparkSession, tables_dir: str) -> DataFr
 def median_observed_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row, ``cutoff``: the median observed length of the test engines."""
     return observed_length_distribution(spark, tables_dir).select(F.col("q50").alias("cutoff"))
+
+
+def survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each fleet still running after every cycle, from failed and censored engines together."""
+    return C.survival_curve(RD.unit_lifetime(mapped(spark, tables_dir).where("unit_number is not null and cycle is not null")),
+                            C.observed_lengths(test_readings(spark, tables_dir)))

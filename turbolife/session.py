@@ -48,3 +48,9 @@ def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inne
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def data_mark(df: DataFrame) -> str:
+    """A short name for the rows of a table, whatever their order: changed data get another one."""
+    rows, mark = df.select(F.xxhash64(*df.columns).alias("h")).agg(F.count("*"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+    return f"{rows}-{int(mark or 0) & 0xFFFFFFFFFFFF:012x}"
