@@ -15,7 +15,7 @@ from turbolife.sources import published as PB
 
 def publish(spark: SparkSession, tables_dir: str, path: str, *hours: str) -> None:
     """Write the readings of the given hours and bring the registered table up to date."""
-    PB.write_published(PB.published_rows(curated(spark, tables_dir), *hours), path)
+    PB.write_published(PB.published_rows(curated(spark, tables_dir), *hours), path, *hours)
     PB.register_published(spark, path, "turbolife_" + path.rstrip("/").rsplit("/", 1)[-1].rsplit("-", 1)[-1], "train_validate")
 
 
@@ -27,9 +27,9 @@ def publish_training_table(spark: SparkSession, tables_dir: str, path: str | Non
 
 
 def append_training_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """The published table with hour '19' added to hour '08', both from one pass over the readings."""
+    """The published table after adding hour '19'; hour '08' is written only where there is no table yet."""
     path = path or fresh_folder(spark, "published")
-    publish(spark, tables_dir, path, "08", "19")
+    publish(spark, tables_dir, path, *([] if PB.is_published(spark, path) else ["08"]), "19")
     return PB.read_published(spark, path)
 
 

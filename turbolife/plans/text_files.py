@@ -21,12 +21,15 @@ _FOLDERS = r"/(?:year=)?(\d+)/(?:month=)?(\d+)/(?:day=)?(\d+)/(?:hour=)?(\d+)/[^
 def read_lines(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
     """Lines of all files below a path pattern: file_path, data and the arrival folder's year to hour.
 
-    ``reader`` is ``spark.read`` or ``spark.readStream``.
+    ``reader`` is ``spark.read`` or ``spark.readStream``.  Readings of files outside arrival folders
+    have no arrival time, so such a file stops the job.
     """
     lines = reader.option("recursiveFileLookup", "true").text(pattern)
     path = F.col("_metadata.file_path")
+    known = F.when(path.rlike(_FOLDERS), path).otherwise(
+        F.raise_error(F.concat(F.lit("not in an arrival folder such as 2026/03/09/08: "), path)))
     return lines.select(path.alias("file_path"), F.col("value").alias("data"),
-                        *[F.regexp_extract(path, _FOLDERS, k).alias(c) for k, c in enumerate(PARTITION_COLS, 1)])
+                        *[F.regexp_extract(known, _FOLDERS, k).alias(c) for k, c in enumerate(PARTITION_COLS, 1)])
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
