@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, tables_dir), works on everything the stage before it
 kept, and returns a DataFrame that is written and read again before the next.
+
+Null and empty texts are scored like any other and may be dropped by the first stage; those
+that stay link with nothing, hold no item and no secret, and are packed as their end mark alone.
+Columns besides ``doc_id`` and ``text`` pass through up to the last stage.
 """
 
 from __future__ import annotations
@@ -33,7 +37,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces secrets in the texts and brings their lengths up to date."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    masked = secret_scan.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
