@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors.exceptions.base import PySparkException
 
 from turbolife.plans import text_files
-from turbolife.schema import CURATED_SCHEMA
+from turbolife.schema import CURATED_SCHEMA, PUBLISHED_SCHEMA
 from turbolife.session import fresh_folder
 from turbolife.sources import published
 
@@ -27,6 +27,7 @@ def test_rerun_with_fewer_rows_leaves_no_old_partition(spark):
         table = published.register_published(spark, path, name, "t")
         rows = found(published.read_published(spark, path))
         assert found(table) == rows
+        assert published.read_published(spark, path).columns == PUBLISHED_SCHEMA.names
         return rows
 
     assert not published.is_published(spark, path)

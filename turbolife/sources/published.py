@@ -69,7 +69,7 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(PUBLISHED_SCHEMA).option("header", "false").csv(path)
     valid = spark.createDataFrame([tuple(r) for r in _partitions(spark, path)], _MANIFEST).drop("version")
     # As many rows as partitions, which the folder listing holds anyway.
-    return rows.join(F.broadcast(valid), PUBLISH_PARTITIONS, "left_semi")
+    return rows.join(F.broadcast(valid), PUBLISH_PARTITIONS, "left_semi").select(*rows.columns)
 
 
 def register_published(spark: SparkSession, path: str, database: str, table: str) -> DataFrame:
