@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from turbolife.functions.numeric import DECIMAL_PATTERN
 from turbolife.operators.profile import EDGE_DECIMALS, to_long
-from turbolife.operators.ranks import aggregate_with_quantiles
+from turbolife.operators.ranks import summarise
 
 DECILES = [i / 10 for i in range(1, 10)]
 DRIFT_THRESHOLD = 0.25
@@ -69,21 +69,17 @@ def baseline_profile(baseline: DataFrame, features: list[str]) -> DataFrame:
     """Per feature: present, missing, mean, std, min, max, edges, kind,
     completeness, non_negative and ``edge_cdf`` (baseline share <= each edge)."""
     long = to_long(baseline, features, [], "feature", "value")
-    stats = aggregate_with_quantiles(long, ["feature"], "value", DECILES, [
-        F.count("value").alias("present"), F.count_if(F.col("value").isNull()).alias("missing"),
-        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-        F.count_if(F.col("value") != F.floor("value")).alias("_fractional")])
-    stats = stats.withColumn("edges", F.transform("_q", lambda e: F.round(e, EDGE_DECIMALS))).drop("_q")
+    stats = summarise(long, ["feature"], "value", DECILES).withColumnRenamed("count", "present")
+    stats = stats.withColumn("edges", F.transform("quantiles", lambda e: F.round(e, EDGE_DECIMALS))).drop("quantiles")
     stats = stats.select(
-        "*", F.when(F.col("_fractional") == 0, "integral").otherwise("fractional").alias("kind"),
+        "*", F.when(F.col("fractional") == 0, "integral").otherwise("fractional").alias("kind"),
         (F.col("present") / (F.col("present") + F.col("missing"))).alias("completeness"),
         (F.col("min") >= 0).alias("non_negative"))
     cdf = long.where(F.col("value").isNotNull()).join(F.broadcast(stats.select("feature", "edges")), "feature") \
         .groupBy("feature").agg(*[F.count_if(F.col("value") <= F.element_at("edges", k + 1)).alias(f"_le{k}")
                                   for k in range(len(DECILES))], F.count("*").alias("_n"))
     edge_cdf = F.array(*[F.col(f"_le{k}") / F.col("_n") for k in range(len(DECILES))])
-    return stats.join(cdf.select("feature", edge_cdf.alias("edge_cdf")), "feature", "left").drop("_fractional")
+    return stats.join(cdf.select("feature", edge_cdf.alias("edge_cdf")), "feature", "left").drop("fractional")
 
 
 def feature_comparison(captured_long: DataFrame, profile: DataFrame, by: list[str]) -> DataFrame:

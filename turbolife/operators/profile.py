@@ -6,7 +6,7 @@ all columns meeting in one global aggregate.
 
 Quantiles interpolate linearly at position ``(n - 1) p`` of the sorted
 non-null values.  They are exact and spread each column over many tasks;
-``describe(approx=True)`` uses a fixed-size sketch instead, which needs one pass.
+``describe(approx=True)`` uses a fixed-size sketch instead.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turbolife.operators.ranks import aggregate_with_quantiles
+from turbolife.operators.ranks import summarise
 
 QUARTILES = [0.25, 0.5, 0.75]
 # Sketch accuracy for approximate quartiles: rank error about count / 10000.
@@ -36,10 +36,10 @@ def summary_aggs(value: str = "value") -> list[Column]:
             F.min(v).alias("min"), F.max(v).alias("max")]
 
 
-def _finish(df: DataFrame, keys: list[str]) -> DataFrame:
+def with_quartiles(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys, "count", "mean", "std", "min",
-                     F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                     F.col("_q")[2].alias("q75"), "max")
+                     F.col("quantiles")[0].alias("q25"), F.col("quantiles")[1].alias("q50"),
+                     F.col("quantiles")[2].alias("q75"), "max")
 
 
 def describe(df: DataFrame, columns: list[str], by: list[str] | None = None,
@@ -50,13 +50,13 @@ def describe(df: DataFrame, columns: list[str], by: list[str] | None = None,
     keys = [*by, "column"]
     if approx:
         q = F.percentile_approx("value", F.array(*[F.lit(p) for p in QUARTILES]), APPROX_ACCURACY)
-        return _finish(long.groupBy(*keys).agg(*summary_aggs(), q.alias("_q")), keys)
-    return _finish(aggregate_with_quantiles(long, keys, "value", QUARTILES, summary_aggs()), keys)
+        return with_quartiles(long.groupBy(*keys).agg(*summary_aggs(), q.alias("quantiles")), keys)
+    return with_quartiles(summarise(long, keys, "value", QUARTILES), keys)
 
 
 def describe_values(df: DataFrame, value: str) -> DataFrame:
     """The same eight statistics over one column, as a single row."""
-    return _finish(aggregate_with_quantiles(df, [], value, QUARTILES, summary_aggs(value)), [])
+    return with_quartiles(summarise(df, [], value, QUARTILES), [])
 
 
 def quantile_edges(df: DataFrame, col: str, n_buckets: int = 10) -> DataFrame:
@@ -66,8 +66,8 @@ def quantile_edges(df: DataFrame, col: str, n_buckets: int = 10) -> DataFrame:
     not move a whole value across an edge, and with equal edges merged.
     """
     probs = [i / n_buckets for i in range(n_buckets + 1)]
-    found = aggregate_with_quantiles(df, [], col, probs, [F.count(col).alias("_n")])
-    return found.select(F.array_distinct(F.transform("_q", lambda e: F.round(e, EDGE_DECIMALS))).alias("edges"))
+    found = summarise(df, [], col, probs)
+    return found.select(F.array_distinct(F.transform("quantiles", lambda e: F.round(e, EDGE_DECIMALS))).alias("edges"))
 
 
 def bucket_of(x: Column, edges: Column, include_lowest: bool, max_edges: int) -> Column:
