@@ -10,7 +10,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from turbolife.sources.records import parse_delivery_records
-from turbolife.streaming import dedupe, incremental, landing
+from turbolife.schema import FEATURES
+from turbolife.streaming import common, dedupe, incremental, landing, monitor
 
 VALUES = "0.1 0.2 100 " + " ".join(["1.5"] * 16) + " 392 2388 100 39.06 23.419"
 
@@ -92,3 +93,39 @@ def test_landing_keeps_every_record_once(spark):
     assert landed.count() == recs.count() == landed.select("record_id").distinct().count()
     assert landed.where(F.col("line").rlike(r"\s$")).count() == 0
     assert landing.read_landed_lines(spark, root + "/land").count() == recs.count()
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_engines(spark):
+    recs = records(spark)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = []
+    for batch, unit in enumerate((1, 2)):
+        rows = parse_delivery_records(recs).where(F.col("unit_number") == unit)
+        incremental.curate_batch(rows, batch, root)
+        files.append(set(spark.read.parquet(f"{root}/curated").inputFiles()))
+    assert files[0] < files[1]
+    incremental.curate_batch(parse_delivery_records(recs.limit(0)), 2, root)
+    assert incremental.read_curated(spark, root).count() == 60
+
+
+def test_hourly_check_counts_the_first_capture_of_a_retried_request(spark):
+    """The traffic is made up: a retry with a smaller id and other inputs comes one file later, one request far too late."""
+    t0 = dt.datetime(2026, 3, 9, 10)
+
+    def capture(i, event, minutes, value):
+        return i, event, t0 + dt.timedelta(minutes=minutes), "e", "v", "text/csv", ",".join([value] * len(FEATURES)), "5"
+
+    parts = [[capture(100 + i, f"r{i}", i, "1.5") for i in range(40)],
+             [capture(i, f"r{i}", i, "9.5") for i in range(10)] + [capture(200, "next", 300, "1.5")],
+             [capture(300, "late", 1, "9.5")]]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in parts:
+        spark.createDataFrame(rows, common.CAPTURE_SCHEMA).coalesce(1).write.mode("append").parquet(root + "/src")
+        monitor.monitor_stream(spark, root + "/src", root + "/out", root + "/ck")
+    profile = spark.createDataFrame([(f, [float(k) for k in range(1, 10)], [0.0] + [1.0] * 8, "fractional", 1.0, True) for f in FEATURES],
+                                    "feature string, edges array<double>, edge_cdf array<double>, kind string, "
+                                    "completeness double, non_negative boolean")
+    found = monitor.read_windows(spark, root + "/out", profile).collect()
+    # 10 of 40 requests lie above every edge; the hour of one request alone is not reported.
+    assert {(r.window_start, r.n, r.distance, r.alert) for r in found} == {(t0, 40, 0.25, False)}
+    assert len(found) == len(FEATURES)

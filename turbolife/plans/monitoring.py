@@ -7,6 +7,7 @@ retried captures collapsed to one request each.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,7 +16,7 @@ from turbolife.functions.time import arrival_partitions
 from turbolife.operators import monitoring as MO
 from turbolife.plans.publishing import export_baseline_csv
 from turbolife.schema import FEATURES, PARTITION_COLS
-from turbolife.session import fresh_folder, read_table
+from turbolife.session import checkpoint_root, data_mark, fresh_folder, read_table
 
 STATISTICS_COLUMNS = ["feature", "present", "missing", "mean", "std", "min", "max", "edges"]
 ALERT_MIN_ROWS = 30
@@ -62,7 +63,14 @@ def capture_payload_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return MO.baseline_profile(export_baseline_csv(spark, tables_dir), FEATURES)
+    """The profile of the baseline, made once for the same submissions and read back from then on."""
+    path = f"{checkpoint_root(spark)}/baselines/{data_mark(read_table(spark, tables_dir, 'submissions'))}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        # One row per model input, in one file: it is there as a whole or not at all.
+        MO.baseline_profile(export_baseline_csv(spark, tables_dir), FEATURES).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def save_document(df: DataFrame, path: str, key: str = "features") -> None:

@@ -67,16 +67,15 @@ def sensor_trajectories(spark: SparkSession, tables_dir: str, filename: str = "t
     """Cycle-by-engine series of all 21 sensors for chosen engines of one file.
 
     Every cycle from 1 to the largest cycle of the listed engines appears for
-    each listed unit; a unit without a reading at a cycle gets null.
+    each listed unit; a unit without a reading at a cycle gets null.  The cycles are cut
+    into ranges over many tasks, so their number does not matter.
     """
-    units = units if units is not None else [1, 2, 3]
+    units = sorted(set(units if units is not None else [1, 2, 3]))
     cur = curated(spark, tables_dir)
     chosen = cur.where((F.col("filename") == filename) & F.col("unit_number").isin(units))
-    last = chosen.agg(F.max("cycle")).scalar()
-    grid = (spark.createDataFrame([(int(u),) for u in units], "unit_number bigint")
-            .select("unit_number", F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                        F.coalesce(last, F.lit(0).cast("bigint"))))
-                    .alias("cycle")))
+    last = chosen.agg(F.max("cycle")).first()[0] or 0
+    grid = spark.range(1, last + 1).select(
+        F.explode(F.array(*map(F.lit, units)).cast("array<bigint>")).alias("unit_number"), F.col("id").alias("cycle"))
     filled = grid.join(chosen.select("unit_number", "cycle", *SENSORS), ["unit_number", "cycle"], "left")
     long = P.to_long(filled, SENSORS, ["unit_number", "cycle"], "sensor", "value")
     return long.select("sensor", "cycle", "unit_number", "value")

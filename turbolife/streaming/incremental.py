@@ -1,19 +1,14 @@
 """Incremental curation: label only what new stream records change.
 
+Engines are dealt into buckets by a hash, and both stores are partitioned by bucket.
 Each micro-batch:
 
 1. appends its valid typed readings to an append-only readings store
-   (``readings/batch=<id>``; a replayed batch overwrites its own folder);
-2. finds the arrival-hour partitions holding any copy of an engine the batch
-   touched, and the engines with any copy in those partitions;
-3. relabels those engines from their full history in the readings store
-   (never from the curated table being rewritten): the earliest copy of each
-   reading, RUL = the engine's largest cycle - cycle;
-4. overwrites exactly the affected curated partitions (dynamic partition
-   overwrite), carrying the other engines' rows in them along;
-5. records the affected partitions (``hours/batch=<id>``), also those left without
-   rows.  Overwriting cannot empty a folder, so readers skip rows older than the
-   last batch recorded for their hour.
+   (``readings/batch=<id>/bucket=<b>``; a replayed batch overwrites its own folder);
+2. reads the history of the buckets it touched, and no others, from that store
+   (never from the curated table being rewritten);
+3. labels it: the earliest copy of each reading, RUL = the engine's largest cycle - cycle;
+4. overwrites exactly those buckets of the curated table (dynamic partition overwrite).
 
 The result equals one batch run over all records, however the stream is cut.
 """
@@ -22,17 +17,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from turbolife.functions.time import arrival_partitions
-from turbolife.schema import CURATED_COLUMNS, CURATED_SCHEMA, ENGINE_KEY, LABEL, PARTITION_COLS
+from turbolife.schema import CURATED_COLUMNS, CURATED_SCHEMA, ENGINE_KEY, LABEL
 from turbolife.session import join_small
 from turbolife.sources.records import parse_delivery_records
 from turbolife.streaming.common import DELIVERY_SCHEMA, read_stream, run, write_batch
 from turbolife.streaming.dedupe import OUTPUT_DDL, earliest_copies
 
-HOURS_DDL = ", ".join(f"{c} string" for c in [*PARTITION_COLS, "batch"])
-VERSIONED_SCHEMA = StructType([*CURATED_SCHEMA.fields, StructField("version", LongType())])
+# A store keeps the number it began with.  Choose it so that a bucket of the whole history holds about 1 GB.
+BUCKETS = 64
+
+
+def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    """Adds the engine's bucket; a hot bucket is split over several writers."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*ENGINE_KEY), F.lit(buckets)).cast("int")).hint("rebalance", "bucket")
 
 
 def label_from_history(history: DataFrame) -> DataFrame:
@@ -43,33 +42,21 @@ def label_from_history(history: DataFrame) -> DataFrame:
     return labelled.select("*", *arrival_partitions(F.col("arrival_ts"))).select(*CURATED_COLUMNS)
 
 
-def curate_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    spark = batch.sparkSession
-    store = f"{root}/readings"
-    write_batch(batch, store, batch_id)
-    batch = spark.read.schema(OUTPUT_DDL).parquet(f"{store}/batch={batch_id:012d}")
-    history = spark.read.schema(OUTPUT_DDL + ", batch string").parquet(store).drop("batch")
-    with_parts = history.select("*", *arrival_partitions(F.col("arrival_ts")))
-    touched = batch.select(*ENGINE_KEY).distinct()
-    parts = with_parts.join(touched, ENGINE_KEY, "left_semi").select(*PARTITION_COLS).distinct().persist()
-    engines = with_parts.join(parts, PARTITION_COLS, "left_semi").select(*ENGINE_KEY).distinct()
-    relevant = history.join(engines, ENGINE_KEY, "left_semi")
-    rows = label_from_history(relevant).join(parts, PARTITION_COLS, "left_semi").withColumn("version", F.lit(batch_id).cast("bigint"))
-    (rows.hint("rebalance", *PARTITION_COLS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLS).parquet(f"{root}/curated"))
-    write_batch(parts, f"{root}/hours", batch_id)
-    parts.unpersist()
+def curate_batch(batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) -> None:
+    write_batch(with_bucket(batch, buckets), f"{root}/readings", batch_id, partition_cols=["bucket"])
+    store = batch.sparkSession.read.schema(OUTPUT_DDL + ", batch string, bucket int").parquet(f"{root}/readings")
+    own = store.where(F.col("batch") == f"{batch_id:012d}").select("bucket").distinct().collect()
+    history = store.where(F.col("bucket").isin([r.bucket for r in own])).drop("batch", "bucket")
+    (with_bucket(label_from_history(history), buckets).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{root}/curated"))
 
 
 def curate_stream(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str,
-                  available_now: bool = True, max_files: int | None = None) -> None:
+                  available_now: bool = True, max_files: int | None = None, buckets: int = BUCKETS) -> None:
     valid = parse_delivery_records(read_stream(spark, source_dir, DELIVERY_SCHEMA, max_files))
-    run(valid.writeStream.foreachBatch(lambda df, bid: curate_batch(df, bid, root))
+    run(valid.writeStream.foreachBatch(lambda df, bid: curate_batch(df, bid, root, buckets))
         .option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def read_curated(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.schema(VERSIONED_SCHEMA).parquet(f"{root}/curated")
-    hours = spark.read.schema(HOURS_DDL).parquet(f"{root}/hours")
-    latest = hours.groupBy(*PARTITION_COLS).agg(F.max(F.col("batch").cast("bigint")).alias("latest"))
-    return rows.join(latest, PARTITION_COLS).where("version >= latest").select(*CURATED_COLUMNS)
+    return spark.read.schema(CURATED_SCHEMA).parquet(f"{root}/curated").select(*CURATED_COLUMNS)

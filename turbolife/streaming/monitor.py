@@ -1,66 +1,51 @@
 """Streaming drift check per one-hour window of captured traffic.
 
-Requests are deduplicated on event_id within the watermark, parsed, and
-counted per (hour window, feature) against the baseline's decile edges: the
-state is one row of counts per open window and feature, and windows older
-than the watermark (3 hours behind the latest request) are dropped.  Each
-micro-batch's updated windows are written under ``batch=<id>``; reading the
-result takes each window's latest version and turns its counts into the
-drift distance.
+A retried request is captured more than once, and the capture with the smallest id counts.
+The stream keeps that capture of every request as long as the watermark (3 hours behind the
+latest request) lets others arrive; later ones are dropped.  Each micro-batch's new or
+replaced captures are written under ``batch=<id>``, so a restart repeats none.  Reading the
+result merges them and compares every hour with the baseline in one aggregation.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from turbolife.operators import monitoring as MO
 from turbolife.schema import FEATURES
 from turbolife.streaming.common import CAPTURE_SCHEMA, read_stream, run, write_batch
 
 LATENESS = "3 hours"
-WINDOW = "1 hour"
 MIN_ROWS = 30
-EDGES = len(MO.DECILES)
+REQUEST_DDL = "event_id string, inference_ts timestamp, capture_id bigint, input_data string, output_data string"
 
 
-def window_counts(captures: DataFrame, profile: DataFrame) -> DataFrame:
-    dedup = captures.withWatermark("inference_ts", LATENESS).dropDuplicatesWithinWatermark(["event_id"])
-    parsed = MO.parse_predictions(dedup, ["event_id", "inference_ts"])
-    long = MO.with_features(parsed, FEATURES, ["inference_ts"])
-    joined = long.join(F.broadcast(profile.select("feature", "edges", "edge_cdf")), "feature")
-    v = F.col("value")
-    return joined.groupBy(F.window("inference_ts", WINDOW).alias("w"), "feature").agg(
-        F.count("*").alias("rows"), F.count(v).alias("n"),
-        *[F.count_if(v <= F.element_at("edges", k + 1)).alias(f"le{k}") for k in range(EDGES)],
-        F.first("edge_cdf").alias("edge_cdf"))
+def first_captures(captures: DataFrame) -> DataFrame:
+    """The capture with the smallest id of every request; copies that differ in time are merged on reading."""
+    first = captures.withWatermark("inference_ts", LATENESS).groupBy("event_id", "inference_ts").agg(
+        F.min(F.struct("capture_id", "input_data", "output_data")).alias("c"))
+    return first.select("event_id", "inference_ts", "c.*")
 
 
-def monitor_stream(spark: SparkSession, source_dir: str, profile: DataFrame, out_dir: str,
-                   checkpoint_dir: str, available_now: bool = True, max_files: int | None = None,
-                   whole: bool = False) -> None:
-    """Run the windowed counts; ``profile`` is written once and read as a small table.
+def monitor_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                   available_now: bool = True, max_files: int | None = None, whole: bool = False) -> None:
+    """Collect the requests of the captured traffic.
 
     Files written in parallel are finished in any order.  ``whole`` takes all that wait as one
     micro-batch, so that none of them moves the watermark past the others.
     """
-    profile_path = f"{out_dir}/_profile"
-    profile.select("feature", "edges", "edge_cdf").write.mode("overwrite").parquet(profile_path)
-    static = spark.read.parquet(profile_path)
-    counts = window_counts(read_stream(spark, source_dir, CAPTURE_SCHEMA, max_files, whole), static)
-    flat = counts.select(F.col("w.start").alias("window_start"), "*").drop("w")
-    run(flat.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: write_batch(df, f"{out_dir}/windows", bid))
+    requests = first_captures(read_stream(spark, source_dir, CAPTURE_SCHEMA, max_files, whole))
+    run(requests.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: write_batch(df, f"{out_dir}/requests", bid))
         .option("checkpointLocation", checkpoint_dir), available_now)
 
 
-def read_windows(spark: SparkSession, out_dir: str, threshold: float = MO.DRIFT_THRESHOLD) -> DataFrame:
-    """Latest counts per (window, feature) turned into distance and alert."""
-    rows = spark.read.parquet(f"{out_dir}/windows")
-    latest = rows.withColumn("_top", F.max("batch").over(Window.partitionBy("window_start", "feature"))) \
-        .where(F.col("batch") == F.col("_top"))
-    gaps = [F.abs(F.element_at("edge_cdf", k + 1) - F.col(f"le{k}") / F.col("n")) for k in range(EDGES)]
-    out = latest.where(F.col("rows") >= MIN_ROWS).select(
-        "window_start", "feature", "n", F.when(F.col("n") > 0, F.greatest(*gaps)).alias("distance"))
-    return out.withColumn("alert", F.col("distance") > threshold)
+def read_windows(spark: SparkSession, out_dir: str, profile: DataFrame,
+                 threshold: float = MO.DRIFT_THRESHOLD) -> DataFrame:
+    """Drift distance from the baseline profile and alert per (hour, feature) with enough requests."""
+    requests = MO.first_capture_per_request(spark.read.schema(REQUEST_DDL).parquet(f"{out_dir}/requests"))
+    parsed = MO.parse_predictions(requests, ["inference_ts"]).withColumn("window_start", F.date_trunc("hour", "inference_ts"))
+    found = MO.feature_comparison(MO.with_features(parsed, FEATURES, ["window_start"]), profile, ["window_start"])
+    return found.where(F.col("rows") >= MIN_ROWS).select(
+        "window_start", "feature", "n", "distance", (F.col("distance") > threshold).alias("alert"))
