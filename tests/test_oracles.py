@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from turbolife.plans import curation, oracles, testset
+from turbolife.plans import curation, modeling, monitoring, oracles, profiling, publishing, testset
 
 from .conftest import duck
 
@@ -12,6 +12,8 @@ from .conftest import duck
 def close(a, b):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, list):
+        return len(a) == len(b) and all(map(close, a, b))
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     return a == b
@@ -60,3 +62,33 @@ def test_describe_by_group_matches_sql(spark, sf001):
                      quantile_cont(v, 0.5), quantile_cont(v, 0.75), max(v) FROM l GROUP BY 1, 2"""
     got = profiling.describe_by_group(spark, sf001).collect()
     rows_equal(got, duck(sf001).execute(sql).fetchall(), 2)
+
+
+@pytest.mark.parametrize("job, key_len", [
+    (curation.unit_trajectory, 4), (curation.filter_partition, 3), (curation.select_features, 26), (curation.feature_cross, 3),
+    (curation.log_target, 3), (profiling.lifetime_distribution, 0), (profiling.quantile_buckets, 3),
+    (publishing.publish_training_table, 31), (publishing.append_training_table, 31), (publishing.export_baseline_csv, 26),
+    (modeling.mean_baseline, 3), (monitoring.baseline_statistics, 1), (testset.union_sources, 4),
+    (testset.observed_length_distribution, 0)], ids=lambda x: getattr(x, "__name__", ""))
+def test_job_matches_sql(spark, sf0001, job, key_len):
+    rows_equal(job(spark, sf0001).collect(), duck(sf0001).execute(oracles.ORACLES[job.__name__]).fetchall(), key_len)
+
+
+def test_flattened_report_equals_the_statistics(spark, sf0001):
+    rows_equal(monitoring.flatten_report(spark, sf0001).collect(), monitoring.baseline_statistics(spark, sf0001).collect(), 1)
+
+
+def test_trajectories_hold_every_cycle_of_every_listed_engine(spark, sf0001):
+    cycles = duck(sf0001).execute("SELECT col1, col2, max(col6) FROM submissions WHERE col0 = 'train_FD001.txt' AND col1 IN (1, 2) GROUP BY 1, 2").fetchall()
+    last = max(c for _, c, _ in cycles)
+    got = {(r.unit_number, r.cycle): r.value for r in profiling.sensor_trajectories(
+        spark, sf0001, units=[2, 1, 999]).where("sensor = 'sensor_measurement_1'").collect()}
+    assert set(got) == {(u, c) for u in (1, 2, 999) for c in range(1, last + 1)}
+    assert {k for k, v in got.items() if v is not None} == {(u, c) for u, c, v in cycles if v is not None}
+
+
+def test_registered_table_holds_the_curated_rows(spark, sf0001):
+    want = duck(sf0001).execute(oracles.CURATED_SQL).fetchall()
+    rows_equal(curation.register_table(spark, sf0001).select(*curation.CURATED_COLUMNS).collect(), want, 4)
+    rows_equal(curation.read_curated_partition(spark, sf0001, "2026", "03", "09").collect(),
+               [r for r in want if r[-4:-1] == ("2026", "03", "09")], 4)

@@ -6,6 +6,8 @@ by the test suite to check the Spark job with an independent engine.
 
 from __future__ import annotations
 
+from turbolife.schema import FEATURES
+
 # Resolved, labelled readings of the crawled telemetry: per reading, each
 # value from the earliest arrival folder, the largest non-null value among
 # copies in that folder; RUL = engine's largest cycle - cycle.
@@ -84,8 +86,66 @@ SELECT r.filename, r.unit_number, max(cycle) AS last_cycle, any_value(remaining_
 FROM r JOIN truth USING (filename, unit_number) GROUP BY 1, 2
 """
 
+_QUARTILES = """count({0}) AS count, avg({0}) AS mean, stddev_samp({0}) AS std, min({0}) AS min, quantile_cont({0}, 0.25) AS q25,
+  quantile_cont({0}, 0.5) AS q50, quantile_cont({0}, 0.75) AS q75, max({0}) AS max"""
+_INPUTS = ", ".join(FEATURES)
+_AS_DOUBLES = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in FEATURES)
+
+# Jobs on the curated readings; ``curated`` stands for CURATED_SQL.
+OVER_CURATED = {
+    "unit_trajectory": """
+SELECT * EXCLUDE (year, month, day, hour) FROM curated WHERE filename = 'train_FD001.txt' AND unit_number = 1""",
+    "filter_partition": """
+SELECT filename, unit_number, cycle, failure_cycle, year, month, day, hour FROM curated WHERE hour = '08'""",
+    "select_features": f"SELECT failure_cycle, {_INPUTS} FROM curated",
+    "feature_cross": "SELECT filename, unit_number, cycle, op_1 * sensor_measurement_11 AS op1_x_s11 FROM curated",
+    "log_target": """
+SELECT filename, unit_number, cycle, ln(1 + failure_cycle) AS log_rul, CAST(failure_cycle AS DOUBLE) AS back FROM curated""",
+    "lifetime_distribution": f"""
+SELECT {_QUARTILES.format("life")} FROM (SELECT CAST(failure_cycle + 1 AS DOUBLE) AS life FROM curated WHERE cycle = 1)""",
+    "quantile_buckets": """
+SELECT filename, unit_number, cycle, greatest(len(list_filter(e, lambda x: x < cycle)) - 1, 0) AS bucket,
+       e[bucket + 1] AS lo, coalesce(e[bucket + 2], e[-1]) AS hi
+FROM curated, (SELECT list_sort(list_distinct(list_transform(
+  quantile_cont(CAST(cycle AS DOUBLE), [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1]), lambda q: round(q, 9)))) AS e
+  FROM curated WHERE unit_number % 3 = 0)
+WHERE unit_number % 3 = 0""",
+    "publish_training_table": f"""
+SELECT failure_cycle, {_INPUTS}, CASE WHEN unit_number % 3 = 0 THEN 'validation' ELSE 'train' END AS split,
+       year, month, day, hour FROM curated WHERE hour = '08'""",
+    "append_training_table": f"""
+SELECT failure_cycle, {_INPUTS}, CASE WHEN unit_number % 3 = 0 THEN 'validation' ELSE 'train' END AS split,
+       year, month, day, hour FROM curated WHERE hour IN ('08', '19')""",
+    "export_baseline_csv": f"SELECT failure_cycle, {_INPUTS} FROM curated WHERE hour IN ('08', '19') AND unit_number % 3 <> 0",
+    "mean_baseline": f"""
+SELECT filename, unit_number, cycle, failure_cycle,
+       (SELECT avg(failure_cycle) FROM curated WHERE unit_number % 3 <> 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)})
+FROM curated WHERE unit_number % 3 = 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)}""",
+    "baseline_statistics": f"""
+SELECT feature, count(value) AS present, count(*) - count(value) AS missing, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, max(value) AS max, list_transform(
+         quantile_cont(value, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]), lambda q: round(q, 9)) AS edges
+FROM (SELECT {_AS_DOUBLES} FROM curated WHERE hour IN ('08', '19') AND unit_number % 3 <> 0)
+     UNPIVOT INCLUDE NULLS (value FOR feature IN ({_INPUTS})) GROUP BY feature""",
+}
+
+UNION_SOURCES_SQL = TEST_TOKENS_SQL + f""", curated AS ({CURATED_SQL})
+SELECT 'train' AS set, filename, unit_number, cycle, failure_cycle AS rul FROM curated
+UNION ALL
+SELECT 'test', filename, unit_number, cycle,
+       max(cycle) OVER (PARTITION BY filename, unit_number) + remaining_cycles - cycle
+FROM r JOIN truth USING (filename, unit_number)
+"""
+
+OBSERVED_LENGTHS_SQL = TEST_TOKENS_SQL + f"""
+SELECT {_QUARTILES.format("n")} FROM (SELECT CAST(max(cycle) AS DOUBLE) AS n FROM r GROUP BY filename, unit_number)
+"""
+
 ORACLES = {
     "curate_rul_labels": CURATED_SQL,
     "fleet_split_summary": FLEET_SPLIT_SUMMARY_SQL,
     "true_lifetime": TRUE_LIFETIME_SQL,
+    "union_sources": UNION_SOURCES_SQL,
+    "observed_length_distribution": OBSERVED_LENGTHS_SQL,
+    **{name: f"WITH curated AS ({CURATED_SQL}) {sql}" for name, sql in OVER_CURATED.items()},
 }
