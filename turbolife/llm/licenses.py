@@ -24,24 +24,37 @@ NOTICES = {
 }
 # Further phrases that only add labels.
 MORE_NOTICES = {
+    "affero general public license": "agpl",
     "apache license": "apache-2.0",
+    "boost software license": "bsl-1.0",
     "cc by nc": "cc-by-nc",
     "cc by nd": "cc-by-nd",
     "cc by sa": "cc-by-sa",
+    "creative commons attribution": "cc-by",
     "creative commons zero": "cc0-1.0",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "lesser general public license": "lgpl",
+    "library general public license": "lgpl",
     "mit license": "mit",
     "mozilla public license": "mpl-2.0",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
     "public domain": "public-domain",
+    "redistribution and use in source and binary forms": "bsd",
+    "this is free and unencumbered software": "unlicense",
 }
 # How freely a text under a label may be reused, from 0 (not at all) to 1.
 FREEDOM = {
-    "apache-2.0": 1.0, "bsd-2-clause": 1.0, "bsd-3-clause": 1.0, "cc0-1.0": 1.0, "isc": 1.0, "mit": 1.0,
-    "public-domain": 1.0, "unlicense": 1.0,
-    "cc-by": 0.9, "cc-by-sa": 0.7, "lgpl": 0.6, "mpl-2.0": 0.6, "gpl": 0.4, "cc-by-nd": 0.2, "cc-by-nc": 0.2,
+    "0bsd": 1.0, "apache": 1.0, "apache-2.0": 1.0, "bsd": 1.0, "bsl-1.0": 1.0, "cc0-1.0": 1.0, "isc": 1.0, "mit": 1.0,
+    "public-domain": 1.0, "unlicense": 1.0, "zlib": 1.0,
+    "cc-by": 0.9, "artistic": 0.7, "cc-by-sa": 0.7, "cddl": 0.6, "epl": 0.6, "lgpl": 0.6, "mpl": 0.6, "mpl-2.0": 0.6,
+    "eupl": 0.5, "gpl": 0.4, "agpl": 0.3, "sspl": 0.2, "cc-by-nd": 0.2, "cc-by-nc": 0.2,
     "reserved": 0.0,
 }
 UNKNOWN = 0.5
 _TAG = "spdx license identifier"
+_LABELS = NOTICES | MORE_NOTICES
 
 # Bytes that stay in words: digits, letters in lower case, and all beyond ASCII.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -116,6 +129,16 @@ def _automaton():
     return found
 
 
+def _longest(hits: list[tuple[int, str]]) -> set[str]:
+    """Phrases found outside longer ones: "lesser general public license" hides the licence named in its end."""
+    found, reach = set(), -1
+    for at, phrase in sorted(hits, key=lambda hit: (hit[0], -len(hit[1]))):
+        if at + len(phrase) > reach:
+            found.add(phrase)
+            reach = at + len(phrase)
+    return found
+
+
 def scan_text(text: str | None, automaton) -> tuple:
     """(n_words, n_base, first_word, last_word, base_labels, labels, score) of one whole text."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
@@ -126,8 +149,8 @@ def scan_text(text: str | None, automaton) -> tuple:
     spaces = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
     base = [int(np.searchsorted(spaces, at)) for at, phrase in hits if phrase in NOTICES]
     base_labels = {NOTICES[p] for _, p in hits if p in NOTICES}
-    labels = base_labels | {MORE_NOTICES[p] for _, p in hits if p in MORE_NOTICES}
-    scores = [FREEDOM[x] for x in labels]
+    labels = base_labels | {MORE_NOTICES[p] for p in _longest(hits) if p in MORE_NOTICES}
+    scores = [FREEDOM[_LABELS[p]] for p in _longest(hits) if p != _TAG]
     if any(p == _TAG for _, p in hits):
         for expression in _EXPRESSION.findall(text):
             if read := read_expression(expression):
