@@ -71,7 +71,7 @@ def test_describe_by_group_matches_sql(spark, sf001):
     (modeling.mean_baseline, 3), (monitoring.baseline_statistics, 1), (testset.union_sources, 4),
     (testset.observed_length_distribution, 0)], ids=lambda x: getattr(x, "__name__", ""))
 def test_job_matches_sql(spark, sf0001, job, key_len):
-    rows_equal(job(spark, sf0001).collect(), duck(sf0001).execute(oracles.ORACLES[job.__name__]).fetchall(), key_len)
+    rows_equal(job(spark, sf0001).collect(), duck(sf0001).execute(oracles.VIEWS[job.__name__]).fetchall(), key_len)
 
 
 def test_flattened_report_equals_the_statistics(spark, sf0001):

@@ -119,7 +119,7 @@ SELECT failure_cycle, {_INPUTS}, CASE WHEN unit_number % 3 = 0 THEN 'validation'
     "export_baseline_csv": f"SELECT failure_cycle, {_INPUTS} FROM curated WHERE hour IN ('08', '19') AND unit_number % 3 <> 0",
     "mean_baseline": f"""
 SELECT filename, unit_number, cycle, failure_cycle,
-       (SELECT avg(failure_cycle) FROM curated WHERE unit_number % 3 <> 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)})
+       (SELECT avg(failure_cycle) FROM curated WHERE unit_number % 3 <> 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)}) AS prediction
 FROM curated WHERE unit_number % 3 = 0 AND {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)}""",
     "baseline_statistics": f"""
 SELECT feature, count(value) AS present, count(*) - count(value) AS missing, avg(value) AS mean, stddev_samp(value) AS std,
@@ -145,6 +145,10 @@ ORACLES = {
     "curate_rul_labels": CURATED_SQL,
     "fleet_split_summary": FLEET_SPLIT_SUMMARY_SQL,
     "true_lifetime": TRUE_LIFETIME_SQL,
+}
+
+# Views and summaries by the name of their job.
+VIEWS = {
     "union_sources": UNION_SOURCES_SQL,
     "observed_length_distribution": OBSERVED_LENGTHS_SQL,
     **{name: f"WITH curated AS ({CURATED_SQL}) {sql}" for name, sql in OVER_CURATED.items()},
