@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from turbolife.operators import evaluation as EV
 from turbolife.plans import modeling
+from turbolife.schema import EWMA_FEATURES
 
 
 def val_rmse(df):
@@ -33,3 +34,18 @@ def test_round_trip_is_exact(spark, sf0001):
     rt = modeling.model_round_trip(spark, sf0001)
     assert rt.count() > 0
     assert rt.where(~F.col("before").eqNullSafe(F.col("after"))).count() == 0
+
+
+def test_the_log_forest_reads_stored_rows_in_one_partition_per_core(spark, sf0001, monkeypatch):
+    """Smoothing the readings again for every pass over them would fill the disks with shuffled rows."""
+    seen = []
+
+    def watch(spark, name, pipeline, train, partitions=None):
+        seen.append((bool(train.inputFiles()), "Exchange" in train._jdf.queryExecution().executedPlan().toString(), partitions))
+        return None, name
+
+    monkeypatch.setattr(modeling, "fit_saved", watch)
+    rows = modeling.with_smoothed(modeling.holdout(spark, sf0001), modeling.readings(spark, sf0001))
+    assert set(EWMA_FEATURES) < set(rows.columns)
+    modeling.log_forest_model(spark, rows)
+    assert seen == [(True, False, spark.sparkContext.defaultParallelism)]
