@@ -108,6 +108,17 @@ def test_a_batch_rewrites_only_the_buckets_of_its_engines(spark):
     assert incremental.read_curated(spark, root).count() == 60
 
 
+def test_many_batches_of_an_engine_rewrite_it_a_few_times(spark):
+    rows = parse_delivery_records(records(spark)).where("unit_number = 1")
+    root, versions = tempfile.mkdtemp(prefix="run-", dir="/tmp"), set()
+    for batch in range(12):
+        incremental.curate_batch(rows.where(F.col("cycle") == batch + 1), batch, root)
+        versions.add(frozenset(spark.read.parquet(f"{root}/curated").inputFiles()))
+        got = sorted((r.cycle, r.failure_cycle) for r in incremental.read_curated(spark, root).collect())
+        assert got == [(c + 1, batch - c) for c in range(batch + 1)]
+    assert len(versions) <= 5
+
+
 def test_hourly_check_counts_the_first_capture_of_a_retried_request(spark):
     """The traffic is made up: a retry with a smaller id and other inputs comes one file later, one request far too late."""
     t0 = dt.datetime(2026, 3, 9, 10)
